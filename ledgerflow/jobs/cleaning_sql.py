@@ -47,10 +47,10 @@ def _leaf(struct: str, expr: str) -> str:
 # Messages decoded; ``t`` is the text when it holds one JSON object, else null.
 OBJECT_MESSAGES = """
 msg AS (
-  SELECT "partition", "offset", value, try(decode(value)) AS raw FROM topic_messages
+  SELECT topic, "partition", "offset", value, try(decode(value)) AS raw FROM topic_messages
 ),
 obj AS (
-  SELECT "partition", "offset", value, raw,
+  SELECT topic, "partition", "offset", value, raw,
          CASE WHEN raw IS NOT NULL AND json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS t
   FROM msg
 )"""
@@ -58,7 +58,7 @@ obj AS (
 # Messages parsed and flattened: envelope position, raw text, the 14 columns.
 PARSED_MESSAGES = f"""{OBJECT_MESSAGES},
 parsed AS (
-  SELECT "partition", "offset", value, raw, t IS NOT NULL AS is_object,
+  SELECT topic, "partition", "offset", value, raw, t IS NOT NULL AS is_object,
     {_str('$.id_transaction')} AS id_transaction,
     {_str('$.type_transaction')} AS type_transaction,
     {_float('$.montant')} AS montant,

@@ -1,0 +1,106 @@
+"""A seeded, distributed generator of transaction records for load tests.
+
+Every field is drawn from a hash of (seed, row id, field name), so the output
+does not depend on how rows are partitioned, and each row costs the same few
+expressions whatever ``n`` is. Shapes and proportions follow the producers:
+uniform categories, 2-decimal amounts, templated names, and places drawn from
+15 streets and 15 towns plus the placeholder text ``None``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Transaction kinds and payment methods used by the producers; 'erreur' marks a failed payment.
+TRANSACTION_TYPES = ["achat", "remboursement", "transfert"]
+PAYMENT_METHODS = ["carte_de_credit", "especes", "virement_bancaire", "erreur"]
+
+# Invented place names for generated data: one accented, one street with a trailing space.
+STREETS = [
+    "Rue des Acacias", "Rue du Moulin", "Avenue des Tilleuls", "Rue Basse ", "Chemin des Vignes",
+    "Rue de l'Église", "Boulevard du Lac", "Rue des Forges", "Impasse des Saules", "Rue du Château",
+    "Allée des Cerisiers", "Rue Haute", "Quai des Mariniers", "Rue des Écoles", "Place du Marché",
+]
+TOWNS = [
+    "Valbourg", "Montclair", "Rivedoux", "Saint-Aurèle", "Belcombe", "Fontenelle", "Castelroux",
+    "Brémont", "Lorvaux", "Champfleury", "Mirebel", "Aubervale", "Port-Ardent", "Clairval", "Vernoux",
+]
+# The producers format a missing street or town as this text.
+PLACEHOLDER = "None"
+
+
+def _draw(seed: int, field: str) -> Column:
+    """A uniform 32-bit draw from md5('<seed>:<id>:<field>')."""
+    key = F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit(field))
+    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
+
+
+def _pick(seed: int, field: str, values: list[str | None]) -> Column:
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (_draw(seed, field) % len(values) + 1).cast("int"))
+
+
+def _between(seed: int, field: str, low: int, high: int) -> Column:
+    """Integer in [low, high], both ends included."""
+    return _draw(seed, field) % (high - low + 1) + low
+
+
+def _amount(seed: int, field: str, low: int, high: int) -> Column:
+    """Amount with 2 decimals in [low, high]."""
+    cents = _between(seed, field, low * 100, high * 100)
+    return (cents / F.lit(100.0)).cast("float")
+
+
+def _place(seed: int, prefix: str) -> Column:
+    street = F.coalesce(_pick(seed, f"{prefix}street", STREETS + [None]), F.lit(PLACEHOLDER))
+    town = F.coalesce(_pick(seed, f"{prefix}town", TOWNS + [None]), F.lit(PLACEHOLDER))
+    return F.concat(street, F.lit(", "), town)
+
+
+def _uuid4(seed: int) -> Column:
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit("uuid")))
+    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
+    return F.concat(
+        F.substring(h, 1, 8), F.lit("-"), F.substring(h, 9, 4), F.lit("-4"), F.substring(h, 14, 3), F.lit("-"),
+        variant, F.substring(h, 18, 3), F.lit("-"), F.substring(h, 21, 12),
+    )
+
+
+def generate_transactions(
+    spark: SparkSession,
+    n: int = 100,
+    seed: int = 0,
+    start: dt.datetime = dt.datetime(2024, 1, 1),
+    partitions: int | None = None,
+    currency: str = "USD",
+) -> DataFrame:
+    """``n`` nested transaction records, one second apart from ``start`` (UTC)."""
+    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
+    first = int(start.replace(tzinfo=start.tzinfo or dt.timezone.utc).timestamp())
+
+    def user(field: str) -> Column:
+        return _between(seed, field, 1, 1000).cast("string")
+
+    return ids.select(
+        _uuid4(seed).alias("id_transaction"),
+        _pick(seed, "type", TRANSACTION_TYPES).alias("type_transaction"),
+        _amount(seed, "montant", 10, 1000).alias("montant"),
+        F.lit(currency).alias("devise"),
+        F.timestamp_seconds(F.lit(first) + F.col("id")).alias("date"),
+        _place(seed, "lieu_").alias("lieu"),
+        _pick(seed, "payment", PAYMENT_METHODS).alias("moyen_paiement"),
+        F.struct(
+            F.concat(F.lit("Produit"), _between(seed, "produit", 1, 100).cast("string")).alias("produit"),
+            _between(seed, "quantite", 1, 10).cast("int").alias("quantite"),
+            _amount(seed, "prix", 5, 200).alias("prix_unitaire"),
+        ).alias("details"),
+        F.struct(
+            F.concat(F.lit("User"), user("user")).alias("id_utilisateur"),
+            F.concat(F.lit("Utilisateur"), user("nom")).alias("nom"),
+            F.concat(user("numero"), F.lit(" "), _place(seed, "adresse_")).alias("adresse"),
+            F.concat(F.lit("utilisateur"), user("email"), F.lit("@example.com")).alias("email"),
+        ).alias("utilisateur"),
+    )

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_files(spark: SparkSession, path: str, schema: T.StructType, pattern: str = "*.parquet") -> DataFrame:
     """Read every top-level ``*.parquet`` file of a directory, committed or not.
 
     The glob bypasses any commit log; subdirectories and other files are not
@@ -33,7 +33,7 @@ def read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     an empty frame instead of an error.
     """
     try:
-        return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/*.parquet")
+        return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{pattern}")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)

@@ -1,0 +1,16 @@
+"""Structured Streaming: sinks, the ingest and the live mirror."""
+
+from ledgerflow.streaming.ingest import run_ingest
+from ledgerflow.streaming.mirror import mirror_from_events, mirror_table
+from ledgerflow.streaming.sinks import SinkInUseError, as_messages, run_to_end, write_table_stream, write_topic
+
+__all__ = [
+    "SinkInUseError",
+    "as_messages",
+    "mirror_from_events",
+    "mirror_table",
+    "run_ingest",
+    "run_to_end",
+    "write_table_stream",
+    "write_topic",
+]
