@@ -1,0 +1,42 @@
+"""The seeded generator: deterministic, partition-independent, in its domains."""
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from ledgerflow.functions.codec import encode_json, parse_transactions
+from ledgerflow.sources.generate import PAYMENT_METHODS, TRANSACTION_TYPES, generate_transactions
+
+
+def test_same_rows_for_any_partition_count(spark):
+    a = generate_transactions(spark, 500, seed=3, partitions=1).collect()
+    b = generate_transactions(spark, 500, seed=3, partitions=7).collect()
+    assert Counter(map(tuple, a)) == Counter(map(tuple, b))
+
+
+def test_seed_changes_the_draws(spark):
+    a = generate_transactions(spark, 50, seed=1).select("id_transaction").collect()
+    b = generate_transactions(spark, 50, seed=2).select("id_transaction").collect()
+    assert a != b
+
+
+def test_domains(spark):
+    df = generate_transactions(spark, 2000, seed=5)
+    stats = df.agg(
+        F.min("montant").alias("lo"),
+        F.max("montant").alias("hi"),
+        F.min("details.quantite").alias("qlo"),
+        F.max("details.quantite").alias("qhi"),
+        F.countDistinct("id_transaction").alias("ids"),
+    ).first()
+    assert 10 <= stats.lo and stats.hi <= 1000 and stats.qlo >= 1 and stats.qhi <= 10 and stats.ids == 2000
+    assert {r[0] for r in df.select("type_transaction").distinct().collect()} == set(TRANSACTION_TYPES)
+    assert {r[0] for r in df.select("moyen_paiement").distinct().collect()} == set(PAYMENT_METHODS)
+    assert df.where(F.col("lieu").contains("None")).count() > 0
+    assert df.where(~F.col("id_transaction").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")).count() == 0
+
+
+def test_generated_rows_survive_the_wire(spark):
+    df = generate_transactions(spark, 300, seed=9)
+    back = parse_transactions(encode_json(df))
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))
