@@ -80,16 +80,15 @@ def inspect_json(df: DataFrame, column: str = "value", keep: tuple[str, ...] = (
     """Decode messages with no schema, so unknown keys survive.
 
     ``is_valid`` is true when the value is UTF-8 text holding one JSON document
-    of any kind; ``json`` renders that document again, or is null.
+    of any kind (object, array, scalar or ``null``). ``json`` is then that
+    document as sent, which keeps every key, including keys unknown to the
+    fixed schema and keys that differ only in case; otherwise it is null.
+    Validation parses into a variant; re-rendering the variant would cost as
+    much again and change nothing but spacing.
     """
     text = value_text(column)
-    document = F.try_parse_json(text)
-    valid = F.coalesce(F.is_valid_utf8(text) & document.isNotNull(), F.lit(False))
-    return df.select(
-        *keep,
-        F.when(valid, F.to_json(document)).alias("json"),
-        valid.alias("is_valid"),
-    )
+    valid = F.coalesce(F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull(), F.lit(False))
+    return df.select(*keep, F.when(valid, text).alias("json"), valid.alias("is_valid"))
 
 
 def extra_keys(text: Column, known: tuple[str, ...] = TRANSACTION_FIELDS) -> Column:

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow import session
 from ledgerflow.plans import checkpoint as plan
 from ledgerflow.plans.clean import clean_transactions
-from ledgerflow.sources.tables import load_table
+from ledgerflow.sources.tables import load_table, spread
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, tables_dir: str, parse: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The topic (spread over the cores when its values will be parsed) and the log."""
     session.use_utc(spark)
-    return load_table(spark, tables_dir, "topic_messages"), load_table(spark, tables_dir, "offset_log")
+    topic = load_table(spark, tables_dir, "topic_messages")
+    return (spread(topic) if parse else topic), load_table(spark, tables_dir, "offset_log")
 
 
 def batch_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,7 +26,7 @@ def batch_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restart_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: where a restart resumes and how many messages wait."""
-    return plan.restart_positions(*_inputs(spark, tables_dir))
+    return plan.restart_positions(*_inputs(spark, tables_dir, parse=False))
 
 
 def resume_ingest(

@@ -14,12 +14,12 @@ from ledgerflow.functions.timestamps import local_wall_time, shifted, to_timesta
 from ledgerflow.operators.filters import drop_containing, drop_value
 from ledgerflow.plans import clean
 from ledgerflow.schema import DEFAULT_RULES, INTENDED_RULES, TRANSACTION_FIELDS, Rules
-from ledgerflow.sources.tables import load_table
+from ledgerflow.sources.tables import load_table, spread
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.use_utc(spark)
-    return load_table(spark, tables_dir, "topic_messages")
+    return spread(load_table(spark, tables_dir, "topic_messages"))
 
 
 def _flat(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -64,7 +64,12 @@ def rejected_messages(envelope: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     payment rule; ``place``: the placeholder rule. Kept rows are exactly those
     ``clean_transactions`` keeps, so the two counts add up to the input.
     """
-    flat = parsed_flat(envelope, keep=("partition", "offset", "value"))
+    return rejections(parsed_flat(envelope, keep=("partition", "offset", "value")), rules)
+
+
+def rejections(flat: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rejected rows of parsed flat messages that kept ``partition``, ``offset``
+    and ``value``, with their reason."""
     dropped = flat.where(~kept(rules))
     return dropped.select(
         "partition",

@@ -13,6 +13,23 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over every core when it has fewer splits than cores.
+
+    A Parquet row group is one split, so a table stored as a few large row
+    groups would parse its JSON in a few tasks. A round-robin repartition then
+    costs one shuffle of the raw rows and lets every core parse. A scan that
+    already has at least as many splits as the session has cores (any large
+    table) is returned unchanged: no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table directory as its commit log defines it.
 

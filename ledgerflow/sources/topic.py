@@ -44,6 +44,7 @@ def read_topic(
     path: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to one topic as an unbounded stream in the envelope layout.
 
@@ -51,9 +52,14 @@ def read_topic(
     envelope file; ``'latest'`` delivers only files that appear after the
     first start, an instant kept in ``checkpoint`` so a restart resumes where
     the query stopped. Only messages of ``topic`` are delivered.
+
+    ``min_partitions`` sets how many tasks share each micro-batch: Kafka's
+    ``minPartitions`` splits busy topic partitions; offline, the batch is
+    spread round-robin.
     """
     if servers:
-        return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets)).load()
+        extra = {"minPartitions": str(min_partitions)} if min_partitions else {}
+        return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets, **extra)).load()
     if path is None:
         raise ValueError("give either Kafka servers or an envelope path")
     reader = spark.readStream.schema(ENVELOPE)
@@ -67,7 +73,8 @@ def read_topic(
         stream = stream.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(since)))
     elif starting_offsets != "earliest":
         raise ValueError("offline topics start at 'earliest' or 'latest'")
-    return stream.where(F.col("topic") == F.lit(topic)).select(*ENVELOPE.fieldNames())
+    stream = stream.where(F.col("topic") == F.lit(topic)).select(*ENVELOPE.fieldNames())
+    return stream.repartition(int(min_partitions)) if min_partitions else stream
 
 
 def read_topic_table(spark: SparkSession, path: str, servers: str | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
