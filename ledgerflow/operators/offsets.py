@@ -6,8 +6,10 @@ equi-join on (topic, partition) alone would pair every message of a partition
 with every range of it. Instead both sides are cut into offset buckets of a
 width equal to the mean range length: a range is listed under each bucket it
 overlaps (about two rows per range) and a message under its one bucket, so the
-join key (topic, partition, bucket) holds a bounded number of ranges and the
-range test is a cheap residual filter.
+join key (topic, partition, bucket) holds a bounded number of ranges and about
+one batch of messages, and the range test is a cheap residual filter. The
+range side is broadcast while its size is under the broadcast threshold and
+sort-merge joined beyond it.
 """
 
 from __future__ import annotations
@@ -25,25 +27,34 @@ def committed_ranges(offset_log: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_width(ranges: DataFrame) -> Column:
-    """Mean range length, at least one, as a lazily evaluated scalar."""
-    width = ranges.select(
-        F.greatest(F.lit(1), F.ceil(F.avg(F.col("end_offset") - F.col("start_offset")))).cast("long").alias("w")
-    ).select(F.coalesce(F.col("w"), F.lit(1)).cast("long"))
-    return width.scalar()
+def bucket_width(ranges: DataFrame) -> int:
+    """Mean length of the non-empty ranges, at least one.
 
+    One small aggregate over the offset log, run once, so both sides of the
+    join bucket by the same literal.
+    """
+    length = F.col("end_offset") - F.col("start_offset")
+    mean = ranges.where(length > 0).select(F.ceil(F.avg(length))).first()[0]
+    return max(1, int(mean or 1))
 
-def bucketed_ranges(ranges: DataFrame, width: Column) -> DataFrame:
+
+def bucket_of(offset: Column, width: int) -> Column:
+    """Integer bucket of an offset; monotone, so a range's buckets are the
+    run from the bucket of its first offset to that of its last."""
+    return F.call_function("div", offset, F.lit(width).cast("long"))
+
+
+def bucketed_ranges(ranges: DataFrame, width: int) -> DataFrame:
     """One row per (range, bucket it overlaps); empty ranges list no bucket."""
-    first = F.floor(F.col("start_offset") / width)
-    last = F.floor((F.col("end_offset") - 1) / width)
+    first = bucket_of(F.col("start_offset"), width)
+    last = bucket_of(F.col("end_offset") - 1, width)
     return ranges.where(F.col("end_offset") > F.col("start_offset")).withColumn(
         "bucket", F.explode(F.sequence(first, last))
     )
 
 
 def _range_join(messages: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    width = _bucket_width(ranges)
+    width = bucket_width(ranges)
     r = bucketed_ranges(ranges, width).select(
         F.col("batch_id").alias("_batch_id"),
         F.col("topic").alias("_topic"),
@@ -52,7 +63,7 @@ def _range_join(messages: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
         F.col("start_offset").alias("_start"),
         F.col("end_offset").alias("_end"),
     )
-    m = messages.withColumn("_bucket", F.floor(F.col("offset") / width))
+    m = messages.withColumn("_bucket", bucket_of(F.col("offset"), width))
     cond = (
         (m["topic"] == r["_topic"])
         & (m["partition"] == r["_partition"])
