@@ -54,23 +54,41 @@ def copy_plan(committed: DataFrame, present: DataFrame) -> DataFrame:
     return counts.join(objects, "file_name", "left").withColumn("copied", F.col("rows_before").isNull())
 
 
-def copy_files(committed: DataFrame, plan: DataFrame, dest: str) -> None:
-    """Append the rows of every file planned for copying, tagged ``source_file``."""
+def copy_files(committed: DataFrame, plan: DataFrame, dest: str) -> list[str]:
+    """Append the rows of every file planned for copying, tagged ``source_file``.
+
+    Returns the data files this write added, found by listing the destination
+    before and after (a metadata operation, not a scan).
+    """
+    spark = committed.sparkSession
+    before = set(session.list_names(spark, dest))
     to_copy = plan.where("copied").select("file_name")
     rows = committed.join(to_copy, "file_name", "left_semi")
     rows.select(F.col("file_name").alias("source_file"), *CLEAN_COLUMNS).write.mode("append").parquet(dest)
+    added = set(session.list_names(spark, dest)) - before
+    return [f"{dest.rstrip('/')}/{name}" for name in sorted(added) if name.endswith(".parquet")]
+
 
+def verify_copies(spark: SparkSession, plan: DataFrame, written_files: list[str]) -> None:
+    """Raise when a copied file's rows in the new data files differ from its count.
 
-def verify_copies(spark: SparkSession, plan: DataFrame, dest: str) -> None:
-    """Raise when a copied file's rows in the destination differ from its count."""
+    Reads only the files this run wrote, so the check costs the size of the
+    copy, not of the whole destination.
+    """
     copied = plan.where("copied").select("file_name", "source_rows")
-    held = spark.read.parquet(dest).select(F.col("source_file").alias("file_name"))
-    written = held.join(copied.select("file_name"), "file_name", "left_semi").groupBy("file_name").count()
-    bad = copied.join(written, "file_name", "left").where(
-        F.coalesce(F.col("count"), F.lit(0)) != F.col("source_rows")
+    if written_files:
+        written = (
+            spark.read.parquet(*written_files)
+            .groupBy(F.col("source_file").alias("file_name"))
+            .agg(F.count(F.lit(1)).alias("written"))
+        )
+    else:
+        written = spark.createDataFrame([], "file_name string, written bigint")
+    bad = copied.join(written, "file_name", "full").where(
+        F.coalesce(F.col("written"), F.lit(0)) != F.coalesce(F.col("source_rows"), F.lit(0))
     )
     if bad.limit(1).count() > 0:
-        raise CopyMismatchError(f"copy to {dest} lost or repeated rows of some files")
+        raise CopyMismatchError("the copy lost or repeated rows of some files; see the destination's new files")
 
 
 def _frozen(df: DataFrame) -> DataFrame:
@@ -92,8 +110,7 @@ def publish_table(
     check_destination(spark, dest)
     plan = _frozen(copy_plan(committed, present_objects(spark, dest, listing)))
     if plan.where("copied").limit(1).count() > 0:
-        copy_files(committed, plan, dest)
-        verify_copies(spark, plan, dest)
+        verify_copies(spark, plan, copy_files(committed, plan, dest))
     return plan.select(
         "file_name",
         F.when(F.col("copied"), F.col("source_rows")).otherwise(F.lit(0)).cast("long").alias("rows_copied"),
@@ -124,8 +141,9 @@ def assert_stopped(spark: SparkSession, table: str, checkpoint: str | None) -> N
     """Refuse to archive a table a query of this session still writes, or whose
     checkpoint holds a planned batch that never committed."""
     for q in spark.streams.active:
-        sink = q.lastProgress.get("sink", {}).get("description", "") if q.lastProgress else ""
-        if table.rstrip("/") in sink:
+        progress = q.lastProgress
+        sink = str(progress["sink"]["description"]) if progress else ""
+        if table and table.rstrip("/") in sink:
             raise RuntimeError(f"stop query {q.name or q.id} before archiving {table}")
     if checkpoint:
         offsets = {n for n in session.list_names(spark, f"{checkpoint}/offsets") if n.isdigit()}
@@ -143,7 +161,7 @@ def archive_table(
     offset_log: DataFrame | None = None,
     purge: bool = False,
     source_files: list[str] | None = None,
-    sink_log_dir: str | None = None,
+    source_table: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
     """Move the committed table to the bucket: publish, verify, then purge.
@@ -151,17 +169,18 @@ def archive_table(
     Missing files are published; existing objects are never rewritten, even
     short ones. The report (and, given the offset log, the offsets the next
     ingest starts from) is written to ``report_dir`` first. With ``purge``,
-    a mismatch raises and deletes nothing; when every file matches, the source
-    files, the commit log and the checkpoint are deleted together. Only paths
+    a mismatch raises and deletes nothing; when every file matches, the
+    ``source_files``, the commit log of ``source_table`` and the ``checkpoint``
+    are deleted together, after checking that no query of this session still
+    writes the table and the checkpoint has no unfinished batch. Only paths
     this process created can be deleted.
     """
     if purge:
-        assert_stopped(spark, sink_log_dir.rsplit("/", 1)[0] if sink_log_dir else dest, checkpoint)
+        assert_stopped(spark, source_table or "", checkpoint)
     check_destination(spark, dest)
     plan = _frozen(copy_plan(committed, present_objects(spark, dest, listing)))
     if plan.where("copied").limit(1).count() > 0:
-        copy_files(committed, plan, dest)
-        verify_copies(spark, plan, dest)
+        verify_copies(spark, plan, copy_files(committed, plan, dest))
     report = archive_report(plan)
     if report_dir:
         report.write.mode("overwrite").parquet(f"{report_dir}/report")
@@ -170,7 +189,8 @@ def archive_table(
     if purge:
         if report.where(~F.col("matched")).limit(1).count() > 0:
             raise CopyMismatchError("some files do not match the bucket; nothing was deleted")
-        doomed = [*(source_files or []), *(p for p in (sink_log_dir, checkpoint) if p)]
+        sink_log = f"{source_table.rstrip('/')}/{SINK_LOG_DIR}" if source_table else None
+        doomed = [*(source_files or []), *(p for p in (sink_log, checkpoint) if p and session.exists(spark, p))]
         foreign = [p for p in doomed if not session.created_here(p)]
         if foreign:
             raise PermissionError(f"refusing to purge paths this job did not create: {foreign[:3]}")

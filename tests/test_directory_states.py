@@ -163,3 +163,38 @@ def test_purge_refuses_paths_it_did_not_create(spark, tmp_path):
     with pytest.raises(PermissionError):
         publish.archive_table(spark, spark.read.parquet(source), dest, purge=True, source_files=[source])
     assert os.path.exists(source)
+
+
+def test_archive_refuses_while_a_query_writes_the_table(spark, tmp_path):
+    import time
+
+    folder = session.new_folder(spark, "test-archive-live")
+    table = f"{folder}/landing"
+    query = (
+        spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+        .writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint").start(table)
+    )
+    try:
+        while query.lastProgress is None:
+            time.sleep(0.2)
+        with pytest.raises(RuntimeError):
+            publish.archive_table(spark, committed(spark, [1]), f"{folder}/bucket", purge=True, source_table=table)
+    finally:
+        query.stop()
+
+
+def test_archive_purge_removes_commit_log_and_checkpoint(spark):
+    folder = session.new_folder(spark, "test-archive-log")
+    src, table, checkpoint = f"{folder}/src", f"{folder}/landing", f"{folder}/checkpoint"
+    landed_rows(spark, 4).write.parquet(src)
+    stream_into(spark, src, table, checkpoint)
+    files = [f"{table}/{n}" for n in session.list_names(spark, table) if n.endswith(".parquet")]
+    committed_rows = spark.read.parquet(table).cache()
+    committed_rows.count()
+    report = publish.archive_table(
+        spark, committed_rows, f"{folder}/bucket", purge=True, source_files=files, source_table=table,
+        checkpoint=checkpoint,
+    )
+    assert [r.matched for r in report.collect()] == [True]
+    assert not session.exists(spark, f"{table}/_spark_metadata") and not session.exists(spark, checkpoint)
+    assert all(not session.exists(spark, f) for f in files)
