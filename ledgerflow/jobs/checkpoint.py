@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import session
 from ledgerflow.plans import checkpoint as plan
-from ledgerflow.plans.clean import clean_transactions
+from ledgerflow.plans import resume
+from ledgerflow.schema import CLEAN
 from ledgerflow.sources.tables import load_table, spread
 
 
@@ -29,26 +28,13 @@ def restart_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.restart_positions(*_inputs(spark, tables_dir, parse=False))
 
 
-def resume_ingest(
-    spark: SparkSession, messages: DataFrame, offset_log: DataFrame, table_path: str, log_path: str
-) -> DataFrame:
-    """Catch up after a stop: clean the messages no committed batch covered,
-    append them to the table, then log the new batch as committed.
-
-    The rows are written before the log entry, as a streaming sink writes its
-    files before its commit; returns the rows this run added.
-    """
-    pending = plan.pending_messages(messages, offset_log).cache()
-    rows = clean_transactions(pending)
-    rows.write.mode("append").parquet(table_path)
-    plan.next_batch_log(pending, offset_log, dt.datetime.now(dt.timezone.utc)).write.mode("append").parquet(log_path)
-    pending.unpersist()
-    return rows
-
-
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean rows a restarted ingest adds, written to a new table and log."""
+    """Run the catch-up batch into a new table with its own logs; return the
+    clean rows it committed."""
     messages, offset_log = _inputs(spark, tables_dir)
     folder = session.new_folder(spark, "resume")
-    resume_ingest(spark, messages, offset_log, f"{folder}/table", f"{folder}/offset_log")
-    return spark.read.parquet(f"{folder}/table")
+    table, sink_log = f"{folder}/table", f"{folder}/sink_log"
+    batch_id = resume.resume_ingest(spark, messages, offset_log, table, f"{folder}/offset_log", sink_log)
+    if batch_id is None:
+        return spark.createDataFrame([], CLEAN)
+    return resume.committed_table(spark, table, sink_log, batch_id)

@@ -79,24 +79,3 @@ def restart_positions(messages: DataFrame, offset_log: DataFrame) -> DataFrame:
 def resume_rows(messages: DataFrame, offset_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The clean rows a restarted ingest adds: the clean job over pending messages."""
     return clean_transactions(pending_messages(messages, offset_log), rules)
-
-
-def next_batch_log(pending: DataFrame, offset_log: DataFrame, logged_at) -> DataFrame:
-    """Offset-log rows of one new batch covering the pending messages.
-
-    Per topic partition the batch reads from the smallest pending offset up to
-    one past the largest; it is marked committed once its rows are written.
-    """
-    last = offset_log.select(F.max("batch_id")).scalar()
-    ranges = pending.groupBy("topic", "partition").agg(
-        F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset")
-    )
-    return ranges.select(
-        (F.coalesce(last, F.lit(-1)) + 1).cast("long").alias("batch_id"),
-        "topic",
-        "partition",
-        F.col("start_offset").cast("long"),
-        F.col("end_offset").cast("long"),
-        F.lit(True).alias("committed"),
-        F.lit(logged_at).cast("timestamp").alias("logged_at"),
-    )

@@ -68,6 +68,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """``(name, size in bytes, modification time in ms)`` of the files directly under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [
+        (s.getPath().getName(), int(s.getLen()), int(s.getModificationTime())) for s in fs.listStatus(p) if s.isFile()
+    ]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)

@@ -57,6 +57,16 @@ def read_files(spark: SparkSession, path: str, schema: T.StructType, pattern: st
         raise
 
 
+def landed_directory(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The committed rows of a landing directory, each tagged with ``file_name``.
+
+    Reads through the directory's commit log when it has one, so uncommitted
+    files are never shipped; the name comes from the file's own metadata.
+    """
+    rows = read_table(spark, path, schema)
+    return rows.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(f"`{c}`") for c in rows.columns])
+
+
 def committed_rows(landed: DataFrame, sink_log: DataFrame) -> DataFrame:
     """Rows of files the commit log lists; names compare exactly.
 

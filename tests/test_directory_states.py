@@ -198,3 +198,22 @@ def test_archive_purge_removes_commit_log_and_checkpoint(spark):
     assert [r.matched for r in report.collect()] == [True]
     assert not session.exists(spark, f"{table}/_spark_metadata") and not session.exists(spark, checkpoint)
     assert all(not session.exists(spark, f) for f in files)
+
+
+def test_publish_from_a_landing_directory_ships_committed_files_only(spark, tmp_path):
+    from ledgerflow.sources.tables import landed_directory
+
+    src, table = str(tmp_path / "src"), str(tmp_path / "landing")
+    landed_rows(spark, 6).drop("file_name").repartition(2).write.parquet(src)
+    stream = spark.readStream.schema(LANDED).parquet(src).drop("file_name")
+    run_to_end(write_table_stream(stream, table, str(tmp_path / "cp"), available_now=True), 300)
+    landed_rows(spark, 2, start=50).drop("file_name").coalesce(1).write.parquet(str(tmp_path / "stray"))
+    stray = [f for f in os.listdir(tmp_path / "stray") if f.endswith(".parquet")][0]
+    os.rename(tmp_path / "stray" / stray, os.path.join(table, "part-uncommitted.parquet"))
+    dest = session.new_folder(spark, "test-dir-publish") + "/bucket"
+    report = publish.publish_table(spark, landed_directory(spark, table), dest).collect()
+    assert sum(r.rows_copied for r in report) == 6
+    assert "part-uncommitted.parquet" not in {r.file_name for r in report}
+    shipped = spark.read.parquet(dest)
+    assert shipped.count() == 6
+    assert {r.source_file for r in shipped.select("source_file").distinct().collect()} == {r.file_name for r in report}

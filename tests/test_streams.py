@@ -4,6 +4,9 @@ import datetime as dt
 import json
 import os
 import time
+from collections import Counter
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from ledgerflow.sources.tables import load_table, read_table
 from ledgerflow.sources.topic import kafka_options, read_topic
 from ledgerflow.streaming.mirror import mirror_from_events, mirror_table
 from ledgerflow.streaming.sinks import as_messages, run_to_end, write_table_stream, write_topic
-from ledgerflow.jobs.checkpoint import resume_ingest
+from ledgerflow.plans import resume
 
 
 def envelope_rows(spark, start, n, partition=0):
@@ -142,18 +145,41 @@ def test_directory_mirror_backfills_then_copies_new_files(spark, tmp_path):
     assert all(r.source_file.endswith(".parquet") for r in out)
 
 
-def test_resume_appends_rows_then_logs_a_committed_batch(spark, small_dir, tmp_path):
+def resume_paths(tmp_path):
+    return str(tmp_path / "table"), str(tmp_path / "log"), str(tmp_path / "sink_log")
+
+
+def test_resume_commits_one_batch_then_has_nothing_left(spark, small_dir, tmp_path):
+    messages = load_table(spark, small_dir, "topic_messages")
+    log = load_table(spark, small_dir, "offset_log")
+    table, new_log, sink_log = resume_paths(tmp_path)
+    batch_id = resume.resume_ingest(spark, messages, log, table, new_log, sink_log)
+    assert batch_id == log.agg(F.max("batch_id")).first()[0] + 1
+    expected = Counter(map(tuple, ckpt.resume_rows(messages, log).collect()))
+    assert Counter(map(tuple, resume.committed_table(spark, table, sink_log, batch_id).collect())) == expected
+    full_log = log.unionByName(spark.read.parquet(new_log))
+    assert ckpt.pending_messages(messages, full_log).count() == 0
+    assert resume.resume_ingest(spark, messages, log, table, new_log, sink_log) is None
+
+
+def test_resume_after_a_crash_before_the_commit_writes_nothing_twice(spark, small_dir, tmp_path, monkeypatch):
     messages = load_table(spark, small_dir, "topic_messages")
     log = load_table(spark, small_dir, "offset_log")
-    table, new_log = str(tmp_path / "table"), str(tmp_path / "log")
-    resume_ingest(spark, messages, log, table, new_log)
-    expected = ckpt.resume_rows(messages, log).count()
-    assert spark.read.parquet(table).count() == expected
-    logged = spark.read.parquet(new_log)
-    last = log.agg(F.max("batch_id")).first()[0]
-    assert {r.batch_id for r in logged.collect()} == {last + 1}
-    assert logged.where(~F.col("committed")).count() == 0
-    assert ckpt.pending_messages(messages, log.unionByName(logged)).count() == 0
+    table, new_log, sink_log = resume_paths(tmp_path)
+    real_commit = resume.commit_files
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("driver lost before the commit")
+
+    monkeypatch.setattr(resume, "commit_files", crash)
+    with pytest.raises(RuntimeError):
+        resume.resume_ingest(spark, messages, log, table, new_log, sink_log)
+    monkeypatch.setattr(resume, "commit_files", real_commit)
+    batch_id = resume.resume_ingest(spark, messages, log, table, new_log, sink_log)
+    expected = Counter(map(tuple, ckpt.resume_rows(messages, log).collect()))
+    assert Counter(map(tuple, resume.committed_table(spark, table, sink_log).collect())) == expected
+    assert spark.read.parquet(table).count() == 2 * sum(expected.values())
+    assert batch_id == log.agg(F.max("batch_id")).first()[0] + 1
 
 
 def test_table_glob_names_one_file(spark, small_dir):
