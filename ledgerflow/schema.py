@@ -1,6 +1,6 @@
 """Schemas of the payment-transaction data and the rules of the clean job.
 
-Field names are French because they are the data contract of the producers:
+Field names are French because the producers send them that way:
 montant = amount, devise = currency, lieu = place, moyen_paiement = payment
 method, details = order line, utilisateur = user.
 """

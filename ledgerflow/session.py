@@ -19,7 +19,7 @@ _CREATED: set[str] = set()
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Read and render zone-less times as UTC, the contract of the tables."""
+    """Read and render zone-less times as UTC, the zone the stored times use."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
