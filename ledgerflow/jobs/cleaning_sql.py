@@ -58,7 +58,7 @@ obj AS (
 # Messages parsed and flattened: envelope position, raw text, the 14 columns.
 PARSED_MESSAGES = f"""{OBJECT_MESSAGES},
 parsed AS (
-  SELECT topic, "partition", "offset", value, raw, t IS NOT NULL AS is_object,
+  SELECT topic, "partition", "offset", value, raw, t, t IS NOT NULL AS is_object,
     {_str('$.id_transaction')} AS id_transaction,
     {_str('$.type_transaction')} AS type_transaction,
     {_float('$.montant')} AS montant,
@@ -168,3 +168,17 @@ SELECT "partition", "offset", extra_keys FROM (
        'details', 'utilisateur')))) AS extra_keys
   FROM obj WHERE t IS NOT NULL
 ) WHERE len(extra_keys) > 0"""
+
+INSPECT_MESSAGES_SQL = """SELECT "partition", "offset",
+  CASE WHEN raw IS NOT NULL AND json_valid(raw) THEN raw END AS json,
+  coalesce(raw IS NOT NULL AND json_valid(raw), false) AS is_valid
+FROM (SELECT "partition", "offset", try(decode(value)) AS raw FROM topic_messages)"""
+
+EXPAND_STRUCT_SQL = f"""WITH {PARSED_MESSAGES}
+SELECT id_transaction, type_transaction, montant, devise, date, lieu, moyen_paiement,
+  CASE WHEN json_type(t, '$.details') = 'OBJECT'
+       THEN struct_pack(produit := produit, quantite := quantite, prix_unitaire := prix_unitaire) END AS details,
+  CASE WHEN json_type(t, '$.utilisateur') = 'OBJECT'
+       THEN struct_pack(id_utilisateur := utilisateur_id_utilisateur, nom := utilisateur_nom,
+                        adresse := utilisateur_adresse, email := utilisateur_email) END AS utilisateur
+FROM parsed"""

@@ -44,6 +44,7 @@ def _spark_text(df: DataFrame) -> DataFrame:
             c = F.hex(c)
         elif isinstance(f.dataType, T.ArrayType):
             c = F.to_json(c)
+
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -61,6 +62,10 @@ def _norm(v):
         return v.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, list):
         return str([_norm(x) for x in v]).replace("'", '"').replace(" ", "")
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
     return v
 
 
