@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import session
 from ledgerflow.plans import quality as plan
+from ledgerflow.plans import totals
 from ledgerflow.sources.tables import committed_table, load_table, spread
 
 
@@ -19,3 +20,10 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: messages whose transaction time lags the broker by over an hour."""
     session.use_utc(spark)
     return plan.late_messages(spread(load_table(spark, tables_dir, "topic_messages")))
+
+
+def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, currency and transaction type: counts and total amount of the
+    committed clean table."""
+    session.use_utc(spark)
+    return totals.daily_totals(committed_table(spark, tables_dir))

@@ -33,3 +33,9 @@ l AS (SELECT topic, "partition", (epoch_us("timestamp") - epoch_us(instant)) / 1
 SELECT topic, "partition", count(lag)::BIGINT AS dated_rows, count(*) FILTER (WHERE lag > 3600)::BIGINT AS late_rows,
   max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds
 FROM l GROUP BY ALL"""
+
+DAILY_TOTALS_SQL = """SELECT CAST(date AS DATE) AS day, devise, type_transaction,
+  count(*)::BIGINT AS transactions, count(montant)::BIGINT AS priced, round(sum(montant), 2) AS total
+FROM landed_rows
+WHERE file_name IN (SELECT file_name FROM sink_log) AND date IS NOT NULL
+GROUP BY ALL"""
