@@ -45,6 +45,7 @@ def read_topic(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to one topic as an unbounded stream in the envelope layout.
 
@@ -55,10 +56,13 @@ def read_topic(
 
     ``min_partitions`` sets how many tasks share each micro-batch: Kafka's
     ``minPartitions`` splits busy topic partitions; offline, the batch is
-    spread round-robin.
+    spread round-robin. ``max_offsets_per_trigger`` (Kafka) and
+    ``max_files_per_trigger`` (files) bound the size of one micro-batch.
     """
     if servers:
         extra = {"minPartitions": str(min_partitions)} if min_partitions else {}
+        if max_offsets_per_trigger:
+            extra["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
         return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets, **extra)).load()
     if path is None:
         raise ValueError("give either Kafka servers or an envelope path")

@@ -1,6 +1,6 @@
 """Structured Streaming: sinks, the ingest and the live mirror."""
 
-from ledgerflow.streaming.ingest import run_ingest
+from ledgerflow.streaming.ingest import run_ingest, run_ingest_with_quarantine
 from ledgerflow.streaming.mirror import mirror_from_events, mirror_table
 from ledgerflow.streaming.sinks import SinkInUseError, as_messages, run_to_end, write_table_stream, write_topic
 
@@ -10,6 +10,7 @@ __all__ = [
     "mirror_from_events",
     "mirror_table",
     "run_ingest",
+    "run_ingest_with_quarantine",
     "run_to_end",
     "write_table_stream",
     "write_topic",

@@ -185,3 +185,28 @@ def test_resume_after_a_crash_before_the_commit_writes_nothing_twice(spark, smal
 def test_table_glob_names_one_file(spark, small_dir):
     stream = spark.readStream.schema(ENVELOPE).parquet(table_glob(small_dir, "topic_messages"))
     assert stream.isStreaming
+
+
+def test_streaming_quarantine_and_table_hold_every_message_once(spark, small_dir, tmp_path):
+    from ledgerflow.streaming.ingest import run_ingest_with_quarantine
+
+    topic = load_table(spark, small_dir, "topic_messages")
+    src = str(tmp_path / "topic")
+    topic.repartition(3).write.parquet(src)
+    for _ in range(2):
+        stream = read_topic(spark, path=src, starting_offsets="earliest", max_files_per_trigger=1)
+        queries = run_ingest_with_quarantine(
+            stream, str(tmp_path / "table"), str(tmp_path / "rejected"), str(tmp_path / "cp"), available_now=True
+        )
+        for q in queries:
+            run_to_end(q, 300)
+    kept = read_table(spark, str(tmp_path / "table")).count()
+    rejected = read_table(spark, str(tmp_path / "rejected"))
+    assert kept + rejected.count() == topic.count()
+    assert kept == clean_transactions(topic).count()
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"unparsable", "payment", "place"}
+
+
+def test_kafka_reader_passes_batch_bounds():
+    opts = kafka_options("b:9092", "capteur", "latest", maxOffsetsPerTrigger="1000", minPartitions="12")
+    assert opts["maxOffsetsPerTrigger"] == "1000" and opts["minPartitions"] == "12"
