@@ -36,5 +36,5 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, sink_log = f"{folder}/table", f"{folder}/sink_log"
     batch_id = resume.resume_ingest(spark, messages, offset_log, table, f"{folder}/offset_log", sink_log)
     if batch_id is None:
-        return spark.createDataFrame([], CLEAN)
+        return session.empty_frame(spark, CLEAN)
     return resume.committed_table(spark, table, sink_log, batch_id)

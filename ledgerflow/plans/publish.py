@@ -40,7 +40,7 @@ def present_objects(spark: SparkSession, dest: str, listing: DataFrame | None =
         )
         parts.append(held)
     if not parts:
-        return spark.createDataFrame([], "object_name string, row_count bigint")
+        return session.empty_frame(spark, "object_name string, row_count bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -83,7 +83,7 @@ def verify_copies(spark: SparkSession, plan: DataFrame, written_files: list[str]
             .agg(F.count(F.lit(1)).alias("written"))
         )
     else:
-        written = spark.createDataFrame([], "file_name string, written bigint")
+        written = session.empty_frame(spark, "file_name string, written bigint")
     bad = copied.join(written, "file_name", "full").where(
         F.coalesce(F.col("written"), F.lit(0)) != F.coalesce(F.col("source_rows"), F.lit(0))
     )

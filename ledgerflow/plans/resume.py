@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from ledgerflow.schema import DEFAULT_RULES, OFFSET_LOG, SINK_LOG, Rules
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     if session.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return session.empty_frame(spark, schema)
 
 
 def _planned_batch(log: DataFrame) -> int | None:
@@ -80,24 +81,34 @@ def resume_ingest(
     log = offset_log.select(*OFFSET_LOG.fieldNames()).unionByName(new_log)
     batch_id = _planned_batch(new_log)
     now = dt.datetime.now(dt.timezone.utc)
+    pending = None
     if batch_id is None:
-        pending = uncovered(messages, committed_ranges(log))
-        if pending.limit(1).count() == 0:
+        # A fresh batch reads exactly the pending messages: matched once, kept
+        # (memory, then disk) for the plan and the write.
+        pending = uncovered(messages, committed_ranges(log)).persist(StorageLevel.MEMORY_AND_DISK)
+        if pending.count() == 0:
+            pending.unpersist()
             return None
         last = log.agg(F.max("batch_id")).first()[0]
         batch_id = 0 if last is None else int(last) + 1
         plan_batch(pending, batch_id, now).write.mode("append").parquet(new_log_path)
         new_log = _read(spark, new_log_path, OFFSET_LOG)
-        log = offset_log.select(*OFFSET_LOG.fieldNames()).unionByName(new_log)
-
-    ranges = new_log.where(F.col("batch_id") == batch_id).withColumn("committed", F.lit(True))
-    sink_log = _read(spark, sink_log_path, SINK_LOG)
-    if sink_log.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
-        done_before = committed_ranges(log.where(F.col("batch_id") != batch_id))
-        batch = covered(uncovered(messages, done_before), committed_ranges(ranges))
-        files = write_rows(clean_transactions(batch, rules), table_path)
-        commit_files(spark, files, batch_id, sink_log_path)
-    ranges.withColumn("logged_at", F.lit(now).cast("timestamp")).write.mode("append").parquet(new_log_path)
+
+    try:
+        ranges = new_log.where(F.col("batch_id") == batch_id).withColumn("committed", F.lit(True))
+        sink_log = _read(spark, sink_log_path, SINK_LOG)
+        if sink_log.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
+            if pending is None:
+                # A planned batch from a failed run: its ranges, minus what
+                # other batches committed meanwhile.
+                done_before = committed_ranges(log.where(F.col("batch_id") != batch_id))
+                pending = covered(uncovered(messages, done_before), committed_ranges(ranges))
+            files = write_rows(clean_transactions(pending, rules), table_path)
+            commit_files(spark, files, batch_id, sink_log_path)
+        ranges.withColumn("logged_at", F.lit(now).cast("timestamp")).write.mode("append").parquet(new_log_path)
+    finally:
+        if pending is not None:
+            pending.unpersist()
     return batch_id
 
 
@@ -117,7 +128,7 @@ def commit_files(spark: SparkSession, files: list[tuple[str, int, int]], batch_i
     ]
     if not entries:
         entries = [("", batch_id, 0, dt.datetime.now(dt.timezone.utc), "empty")]
-    spark.createDataFrame(entries, SINK_LOG).coalesce(1).write.mode("append").parquet(sink_log_path)
+    session.small_frame(spark, entries, SINK_LOG).coalesce(1).write.mode("append").parquet(sink_log_path)
 
 
 def committed_table(spark: SparkSession, table_path: str, sink_log_path: str, batch_id: int | None = None) -> DataFrame:

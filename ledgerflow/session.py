@@ -12,7 +12,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Folders this process created under the workspace; only these may be purged.
 _CREATED: set[str] = set()
@@ -49,6 +51,23 @@ def created_here(path: str) -> bool:
     return any(path == root or path.startswith(root + "/") for root in _CREATED)
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty DataFrame of ``schema``, planned in the JVM alone."""
+    struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+
+
+def small_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A DataFrame of a few driver-side rows (bookkeeping such as log entries),
+    built from literals so no Python worker is needed."""
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from ledgerflow import session
+
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` inside ``tables_dir``."""
@@ -53,7 +55,7 @@ def read_files(spark: SparkSession, path: str, schema: T.StructType, pattern: st
         return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{pattern}")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return session.empty_frame(spark, schema)
         raise
 
 
