@@ -43,14 +43,28 @@ def mirror_from_events(
     checkpoint: str,
     landing_dir: str = LANDING_DIR,
     available_now: bool = False,
+    salts: int = 16,
 ) -> StreamingQuery:
     """Copy landed files named by a stream of file-system events, each once.
 
     A file counts when it is created in, or moved into, the top level of the
     landing directory; the name is deduplicated in the streaming state, then
     joined to the landed rows of that file. Names without rows add nothing.
+
+    Adaptive execution does not split skewed joins inside micro-batches, so
+    the join is salted: each name is repeated ``salts`` times and each landed
+    row carries one seeded pseudo-random salt (the same again when a task over
+    the same split is retried), so one large file, even one of identical
+    copies, spreads over ``salts`` tasks. Every salt value meets every name,
+    so each row still matches exactly once.
     """
     names = new_file_names(events, landing_dir).select("file_name").dropDuplicates(["file_name"])
-    rows = names.join(landed, "file_name", "inner").withColumnRenamed("file_name", "source_file")
+    salted_names = names.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted_rows = landed.withColumn("_salt", F.floor(F.rand(seed=17) * salts).cast("int"))
+    rows = (
+        salted_names.join(salted_rows, ["file_name", "_salt"], "inner")
+        .drop("_salt")
+        .withColumnRenamed("file_name", "source_file")
+    )
     columns = ["source_file"] + [c for c in landed.columns if c != "file_name"]
     return write_table_stream(rows.select(*columns), dest, checkpoint, available_now=available_now)
