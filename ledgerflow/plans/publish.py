@@ -34,7 +34,7 @@ def present_objects(spark: SparkSession, dest: str, listing: DataFrame | None =
     parts = []
     if listing is not None:
         parts.append(listing.select("object_name", F.col("row_count").cast("long")))
-    if session.exists(spark, dest):
+    if any(name.endswith(".parquet") for name in session.list_names(spark, dest)):
         held = spark.read.parquet(dest).groupBy(F.col("source_file").alias("object_name")).agg(
             F.count(F.lit(1)).cast("long").alias("row_count")
         )

@@ -217,3 +217,10 @@ def test_publish_from_a_landing_directory_ships_committed_files_only(spark, tmp_
     shipped = spark.read.parquet(dest)
     assert shipped.count() == 6
     assert {r.source_file for r in shipped.select("source_file").distinct().collect()} == {r.file_name for r in report}
+
+
+def test_publish_into_an_existing_empty_folder(spark):
+    dest = session.new_folder(spark, "test-empty-dest") + "/bucket"
+    os.makedirs(dest.replace("file:", ""), exist_ok=True)
+    report = publish.publish_table(spark, committed(spark, [2]), dest).collect()
+    assert [r.rows_copied for r in report] == [2]
