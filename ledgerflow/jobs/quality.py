@@ -27,3 +27,9 @@ def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     committed clean table."""
     session.use_utc(spark)
     return totals.daily_totals(committed_table(spark, tables_dir))
+
+
+def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The committed table without repeated transactions (latest batch wins)."""
+    session.use_utc(spark)
+    return plan.latest_transactions(load_table(spark, tables_dir, "landed_rows"), load_table(spark, tables_dir, "sink_log"))

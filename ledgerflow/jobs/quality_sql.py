@@ -39,3 +39,22 @@ DAILY_TOTALS_SQL = """SELECT CAST(date AS DATE) AS day, devise, type_transaction
 FROM landed_rows
 WHERE file_name IN (SELECT file_name FROM sink_log) AND date IS NOT NULL
 GROUP BY ALL"""
+
+LATEST_TRANSACTIONS_SQL = """WITH c AS (
+  SELECT l.*, s.batch_id FROM landed_rows l JOIN sink_log s USING (file_name)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_transaction ORDER BY batch_id DESC, file_name DESC,
+    type_transaction DESC NULLS LAST, montant DESC NULLS LAST, devise DESC NULLS LAST, date DESC NULLS LAST,
+    lieu DESC NULLS LAST, moyen_paiement DESC NULLS LAST, produit DESC NULLS LAST, quantite DESC NULLS LAST,
+    prix_unitaire DESC NULLS LAST, utilisateur_id_utilisateur DESC NULLS LAST, utilisateur_nom DESC NULLS LAST,
+    utilisateur_adresse DESC NULLS LAST, utilisateur_email DESC NULLS LAST) AS rn
+  FROM c WHERE id_transaction IS NOT NULL
+)
+SELECT file_name, id_transaction, type_transaction, montant, devise, date, lieu, moyen_paiement, produit, quantite,
+  prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse, utilisateur_email
+FROM ranked WHERE rn = 1
+UNION ALL
+SELECT file_name, id_transaction, type_transaction, montant, devise, date, lieu, moyen_paiement, produit, quantite,
+  prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse, utilisateur_email
+FROM c WHERE id_transaction IS NULL"""

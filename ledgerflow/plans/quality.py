@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import value_text
 from ledgerflow.functions.timestamps import to_timestamp_strict
-from ledgerflow.schema import CLEAN_COLUMNS
+from ledgerflow.schema import CLEAN_COLUMNS, LANDED
 
 ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
@@ -65,3 +65,27 @@ def late_messages(messages: DataFrame, threshold_seconds: float = 3600.0, zone:
         F.max("lag_seconds").alias("max_lag_seconds"),
         F.avg("lag_seconds").alias("mean_lag_seconds"),
     )
+
+
+def latest_transactions(landed: DataFrame, sink_log: DataFrame) -> DataFrame:
+    """The committed table with one row per transaction id: the row from the
+    latest committed batch wins; ties go to the greatest file name, then to
+    the greatest row compared column by column in table order, nulls lowest.
+
+    ``max_by`` keeps one candidate per id in each task before the shuffle, so
+    an id repeated across a third of the table still costs one row per task,
+    unlike a window that would gather all its copies in one task. Rows
+    without an id are not transactions that can repeat and are kept as they
+    are.
+    """
+    columns = LANDED.fieldNames()
+    tagged = landed.join(sink_log.select("file_name", "batch_id"), "file_name", "inner")
+    keyed = tagged.where(F.col("id_transaction").isNotNull())
+    latest = keyed.groupBy("id_transaction").agg(
+        F.max_by(
+            F.struct(*[F.col(c) for c in columns]),
+            F.struct("batch_id", "file_name", *[F.col(c) for c in columns if c not in ("file_name", "id_transaction")]),
+        ).alias("row")
+    )
+    unkeyed = tagged.where(F.col("id_transaction").isNull()).select(*columns)
+    return latest.select("row.*").unionByName(unkeyed)
