@@ -224,3 +224,17 @@ def test_publish_into_an_existing_empty_folder(spark):
     os.makedirs(dest.replace("file:", ""), exist_ok=True)
     report = publish.publish_table(spark, committed(spark, [2]), dest).collect()
     assert [r.rows_copied for r in report] == [2]
+
+
+def test_archive_reports_where_the_next_ingest_starts(spark):
+    folder = session.new_folder(spark, "test-archive-offsets")
+    log = spark.createDataFrame(
+        [(0, "capteur", 0, 0, 10, True, dt.datetime(2024, 1, 1)), (1, "capteur", 0, 10, 25, True, dt.datetime(2024, 1, 2)),
+         (2, "capteur", 0, 25, 40, False, dt.datetime(2024, 1, 3)), (0, "capteur", 1, 0, 7, True, dt.datetime(2024, 1, 1))],
+        "batch_id bigint, topic string, partition int, start_offset bigint, end_offset bigint, committed boolean, "
+        "logged_at timestamp",
+    )
+    publish.archive_table(spark, committed(spark, [2]), f"{folder}/bucket", report_dir=f"{folder}/report", offset_log=log)
+    starts = {(r.topic, r.partition): r.start_offset for r in spark.read.parquet(f"{folder}/report/restart_offsets").collect()}
+    assert starts == {("capteur", 0): 25, ("capteur", 1): 7}
+    assert spark.read.parquet(f"{folder}/report/report").count() == 1
