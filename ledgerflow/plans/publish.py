@@ -64,7 +64,11 @@ def copy_files(committed: DataFrame, plan: DataFrame, dest: str) -> list[str]:
     before = set(session.list_names(spark, dest))
     to_copy = plan.where("copied").select("file_name")
     rows = committed.join(to_copy, "file_name", "left_semi")
-    rows.select(F.col("file_name").alias("source_file"), *CLEAN_COLUMNS).write.mode("append").parquet(dest)
+    tagged = rows.select(F.col("file_name").alias("source_file"), *CLEAN_COLUMNS)
+    # Rows of one file stay together inside each output file, so the
+    # destination's source_file column is long runs of one value: cheap to scan
+    # for presence, with tight row-group statistics. A local sort, no shuffle.
+    tagged.sortWithinPartitions("source_file").write.mode("append").parquet(dest)
     added = set(session.list_names(spark, dest)) - before
     return [f"{dest.rstrip('/')}/{name}" for name in sorted(added) if name.endswith(".parquet")]
 
