@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-LANDED_COLUMNS = """file_name, id_transaction, type_transaction, montant, devise, date, lieu, moyen_paiement,
-  produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse,
-  utilisateur_email"""
+# Stored times are instants; they are returned as UTC wall-clock timestamps.
+LANDED_COLUMNS = """file_name, id_transaction, type_transaction, montant, devise, timezone('UTC', date) AS date, lieu,
+  moyen_paiement, produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom,
+  utilisateur_adresse, utilisateur_email"""
 
 _COMMITTED = "SELECT * FROM landed_rows WHERE file_name IN (SELECT file_name FROM sink_log)"
 
@@ -12,14 +13,14 @@ PARQUET_SCAN_SQL = f"SELECT {LANDED_COLUMNS} FROM ({_COMMITTED})"
 
 PARQUET_FILE_SCAN_SQL = f"SELECT {LANDED_COLUMNS} FROM landed_rows"
 
-PREVIEW_BY_ID_SQL = f"""SELECT * EXCLUDE (file_name) FROM ({_COMMITTED})
+PREVIEW_BY_ID_SQL = f"""SELECT * EXCLUDE (file_name) FROM (SELECT {LANDED_COLUMNS} FROM ({_COMMITTED}))
 ORDER BY id_transaction ASC NULLS LAST LIMIT 100"""
 
 VIEW_ALL_LANDED_FILES_SQL = f"""SELECT {LANDED_COLUMNS} FROM landed_rows
 UNION ALL
-SELECT file_name, id_transaction, type_transaction, montant::DOUBLE, devise, date, lieu, moyen_paiement,
-  produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse,
-  NULL::VARCHAR FROM landed_rows_legacy"""
+SELECT file_name, id_transaction, type_transaction, montant::DOUBLE, devise, timezone('UTC', date), lieu,
+  moyen_paiement, produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom,
+  utilisateur_adresse, NULL::VARCHAR FROM landed_rows_legacy"""
 
 LANDING_CONSISTENCY_REPORT_SQL = """WITH counts AS (SELECT file_name, count(*) AS n FROM landed_rows GROUP BY file_name),
 logged AS (SELECT DISTINCT file_name FROM sink_log)
@@ -44,7 +45,7 @@ names AS (
   SELECT event_time, substr(p, length('/data/landing/') + 1) AS file_name FROM paths
   WHERE starts_with(p, '/data/landing/')
 )
-SELECT file_name, min(event_time) AS first_seen, count(*)::BIGINT AS events FROM names
+SELECT file_name, timezone('UTC', min(event_time)) AS first_seen, count(*)::BIGINT AS events FROM names
 WHERE length(file_name) > 0 AND NOT contains(file_name, '/') AND NOT starts_with(file_name, '.')
   AND ends_with(file_name, '.parquet')
 GROUP BY file_name"""

@@ -34,7 +34,7 @@ SELECT topic, "partition", count(lag)::BIGINT AS dated_rows, count(*) FILTER (WH
   max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds
 FROM l GROUP BY ALL"""
 
-DAILY_TOTALS_SQL = """SELECT CAST(date AS DATE) AS day, devise, type_transaction,
+DAILY_TOTALS_SQL = """SELECT CAST(timezone('UTC', date) AS DATE) AS day, devise, type_transaction,
   count(*)::BIGINT AS transactions, count(montant)::BIGINT AS priced, round(sum(montant), 2) AS total
 FROM landed_rows
 WHERE file_name IN (SELECT file_name FROM sink_log) AND date IS NOT NULL
@@ -51,10 +51,12 @@ ranked AS (
     utilisateur_adresse DESC NULLS LAST, utilisateur_email DESC NULLS LAST) AS rn
   FROM c WHERE id_transaction IS NOT NULL
 )
-SELECT file_name, id_transaction, type_transaction, montant, devise, date, lieu, moyen_paiement, produit, quantite,
-  prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse, utilisateur_email
+SELECT file_name, id_transaction, type_transaction, montant, devise, timezone('UTC', date) AS date, lieu,
+  moyen_paiement, produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse,
+  utilisateur_email
 FROM ranked WHERE rn = 1
 UNION ALL
-SELECT file_name, id_transaction, type_transaction, montant, devise, date, lieu, moyen_paiement, produit, quantite,
-  prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse, utilisateur_email
+SELECT file_name, id_transaction, type_transaction, montant, devise, timezone('UTC', date) AS date, lieu,
+  moyen_paiement, produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse,
+  utilisateur_email
 FROM c WHERE id_transaction IS NULL"""

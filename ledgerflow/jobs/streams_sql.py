@@ -7,7 +7,8 @@ from ledgerflow.jobs.landing_sql import LANDED_COLUMNS, MIRROR_FILE_LIST_SQL
 
 INGEST_TOPIC_TO_TABLE_SQL = CLEAN_TRANSACTIONS_SQL
 
-TOPIC_SOURCE_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM topic_messages'
+TOPIC_SOURCE_SQL = """SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+  "timestampType" FROM topic_messages"""
 
 PARQUET_STREAM_SINK_SQL = f"SELECT {LANDED_COLUMNS} FROM landed_rows"
 
@@ -15,8 +16,8 @@ MIRROR_TABLE_SQL = f"""WITH names AS ({MIRROR_FILE_LIST_SQL}),
 landed AS (
   SELECT {LANDED_COLUMNS} FROM landed_rows
   UNION ALL
-  SELECT file_name, id_transaction, type_transaction, montant::DOUBLE, devise, date, lieu, moyen_paiement,
-    produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse,
-    NULL::VARCHAR FROM landed_rows_legacy
+  SELECT file_name, id_transaction, type_transaction, montant::DOUBLE, devise, timezone('UTC', date), lieu,
+    moyen_paiement, produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom,
+    utilisateur_adresse, NULL::VARCHAR FROM landed_rows_legacy
 )
 SELECT l.file_name AS source_file, l.* EXCLUDE (file_name) FROM landed l JOIN names n USING (file_name)"""
