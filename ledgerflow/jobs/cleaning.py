@@ -103,7 +103,8 @@ def shift_timestamp(spark: SparkSession, tables_dir: str, hours: int = 1) -> Dat
 def shift_timestamp_paris(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each parsed time and its Europe/Paris wall-clock time."""
     flat = _flat(spark, tables_dir, keep=("partition", "offset"))
-    return flat.select("partition", "offset", "date", local_wall_time(F.col("date"), "Europe/Paris").alias("local_date"))
+    local = local_wall_time(F.col("date"), "Europe/Paris")
+    return flat.select("partition", "offset", "date", local.alias("local_date"))
 
 
 def inspect_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

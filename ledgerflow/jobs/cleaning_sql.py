@@ -110,7 +110,9 @@ DROP_FAILED_PAYMENTS_SQL = f"WITH {PARSED_MESSAGES} SELECT {FLAT} FROM parsed WH
 
 DROP_PLACEHOLDER_ADDRESSES_SQL = f"WITH {PARSED_MESSAGES} SELECT {FLAT} FROM parsed WHERE {_kept_place('none')}"
 
-DROP_PLACEHOLDER_ADDRESSES_INTENDED_SQL = f"WITH {PARSED_MESSAGES} SELECT {FLAT} FROM parsed WHERE {_kept_place('None')}"
+DROP_PLACEHOLDER_ADDRESSES_INTENDED_SQL = (
+    f"WITH {PARSED_MESSAGES} SELECT {FLAT} FROM parsed WHERE {_kept_place('None')}"
+)
 
 CLEAN_TRANSACTIONS_SQL = f"""WITH {PARSED_MESSAGES}
 SELECT {_CONVERTED}, date + INTERVAL 1 HOUR AS date, lieu, moyen_paiement, produit, quantite, prix_unitaire,
@@ -139,7 +141,8 @@ texts AS (
 )
 SELECT "partition", "offset", date_text,
   CASE WHEN NOT regexp_full_match(coalesce(date_text, ''),
-         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?')
+         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'
+         || '(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?')
        THEN NULL
        WHEN regexp_matches(date_text, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
        THEN timezone('UTC', TRY_CAST(date_text AS TIMESTAMPTZ))

@@ -22,7 +22,8 @@ SELECT file_name, id_transaction, type_transaction, montant::DOUBLE, devise, tim
   moyen_paiement, produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom,
   utilisateur_adresse, NULL::VARCHAR FROM landed_rows_legacy"""
 
-LANDING_CONSISTENCY_REPORT_SQL = """WITH counts AS (SELECT file_name, count(*) AS n FROM landed_rows GROUP BY file_name),
+LANDING_CONSISTENCY_REPORT_SQL = """WITH
+counts AS (SELECT file_name, count(*) AS n FROM landed_rows GROUP BY file_name),
 logged AS (SELECT DISTINCT file_name FROM sink_log)
 SELECT coalesce(c.file_name, l.file_name) AS file_name, coalesce(c.n, 0)::BIGINT AS row_count,
   l.file_name IS NOT NULL AS committed,

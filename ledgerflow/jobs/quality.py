@@ -32,4 +32,5 @@ def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The committed table without repeated transactions (latest batch wins)."""
     session.use_utc(spark)
-    return plan.latest_transactions(load_table(spark, tables_dir, "landed_rows"), load_table(spark, tables_dir, "sink_log"))
+    landed = load_table(spark, tables_dir, "landed_rows")
+    return plan.latest_transactions(landed, load_table(spark, tables_dir, "sink_log"))

@@ -18,7 +18,9 @@ def flat_columns(schema: T.StructType) -> list[Column]:
     cols: list[Column] = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StructType):
-            cols += [F.col(f"`{f.name}`.`{leaf.name}`").alias(flat_name(f.name, leaf.name)) for leaf in f.dataType.fields]
+            cols += [
+                F.col(f"`{f.name}`.`{leaf.name}`").alias(flat_name(f.name, leaf.name)) for leaf in f.dataType.fields
+            ]
         else:
             cols.append(F.col(f"`{f.name}`"))
     return cols

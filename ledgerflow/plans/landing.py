@@ -44,7 +44,7 @@ def verification(committed: DataFrame, objects: DataFrame) -> DataFrame:
     source; ``matched``: equal; ``orphan``: an object without a committed
     source. Reads only; writes and deletes nothing.
     """
-    source = rows_per_file(committed).withColumnRenamed("row_count", "source_rows").withColumnRenamed("file_name", "name")
+    source = rows_per_file(committed).select(F.col("file_name").alias("name"), F.col("row_count").alias("source_rows"))
     dest = objects.select(F.col("object_name").alias("name"), F.col("row_count").cast("long").alias("dest_rows"))
     both = source.join(dest, "name", "full")
     s, d = F.col("source_rows"), F.col("dest_rows")

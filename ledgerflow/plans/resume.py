@@ -79,7 +79,7 @@ def resume_ingest(
     """
     new_log = _read(spark, new_log_path, OFFSET_LOG)
     log = offset_log.select(*OFFSET_LOG.fieldNames()).unionByName(new_log)
-    batch_id = _planned_batch(new_log)
+    batch_id = _planned_batch(new_log) if session.exists(spark, new_log_path) else None
     now = dt.datetime.now(dt.timezone.utc)
     pending = None
     if batch_id is None:
@@ -97,7 +97,10 @@ def resume_ingest(
     try:
         ranges = new_log.where(F.col("batch_id") == batch_id).withColumn("committed", F.lit(True))
         sink_log = _read(spark, sink_log_path, SINK_LOG)
-        if sink_log.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
+        logged = session.exists(spark, sink_log_path) and (
+            sink_log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        )
+        if not logged:
             if pending is None:
                 # A planned batch from a failed run: its ranges, minus what
                 # other batches committed meanwhile.

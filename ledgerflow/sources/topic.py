@@ -63,7 +63,8 @@ def read_topic(
         extra = {"minPartitions": str(min_partitions)} if min_partitions else {}
         if max_offsets_per_trigger:
             extra["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
-        return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets, **extra)).load()
+        options = kafka_options(servers, topic, starting_offsets, **extra)
+        return spark.readStream.format("kafka").options(**options).load()
     if path is None:
         raise ValueError("give either Kafka servers or an envelope path")
     reader = spark.readStream.schema(ENVELOPE)
@@ -81,7 +82,9 @@ def read_topic(
     return stream.repartition(int(min_partitions)) if min_partitions else stream
 
 
-def read_topic_table(spark: SparkSession, path: str, servers: str | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def read_topic_table(
+    spark: SparkSession, path: str, servers: str | None = None, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
     """The topic as a bounded table: a batch Kafka read or the envelope files."""
     if servers:
         return (

@@ -25,7 +25,11 @@ def run_ingest(
     committed batch, so every surviving message lands exactly once.
     """
     return write_table_stream(
-        clean_transactions(source, rules), path, checkpoint, available_now=available_now, processing_time=processing_time
+        clean_transactions(source, rules),
+        path,
+        checkpoint,
+        available_now=available_now,
+        processing_time=processing_time,
     )
 
 
