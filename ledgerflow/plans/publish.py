@@ -172,7 +172,8 @@ def archive_table(
 
     Missing files are published; existing objects are never rewritten, even
     short ones. The report (and, given the offset log, the offsets the next
-    ingest starts from) is written to ``report_dir`` first. With ``purge``,
+    ingest starts from) is written to ``report_dir`` first; it must be a new
+    folder, since nothing already there is replaced. With ``purge``,
     a mismatch raises and deletes nothing; when every file matches, the
     ``source_files``, the commit log of ``source_table`` and the ``checkpoint``
     are deleted together, after checking that no query of this session still
@@ -187,9 +188,9 @@ def archive_table(
         verify_copies(spark, plan, copy_files(committed, plan, dest))
     report = archive_report(plan)
     if report_dir:
-        report.write.mode("overwrite").parquet(f"{report_dir}/report")
+        report.write.mode("errorifexists").parquet(f"{report_dir}/report")
         if offset_log is not None:
-            resume_offsets(offset_log).write.mode("overwrite").parquet(f"{report_dir}/restart_offsets")
+            resume_offsets(offset_log).write.mode("errorifexists").parquet(f"{report_dir}/restart_offsets")
     if purge:
         if report.where(~F.col("matched")).limit(1).count() > 0:
             raise CopyMismatchError("some files do not match the bucket; nothing was deleted")
