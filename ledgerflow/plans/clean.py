@@ -9,6 +9,7 @@ a batch table or a stream alike.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,3 +101,20 @@ def keep_counts(envelope: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         count_if(kept(rules)).alias("kept"),
         count_if(is_source).alias("converted"),
     )
+
+
+def write_clean_and_quarantine(envelope: DataFrame, table: str, quarantine: str) -> None:
+    """Clean the messages into ``table`` and every dropped one into ``quarantine``.
+
+    Messages are parsed once: the parsed rows are persisted (memory, then
+    disk; lost blocks are recomputed) and both outputs are written from them.
+    Both paths must be new, so a rerun after a failure refuses to write
+    instead of adding the same rows twice; the streaming form,
+    ``run_ingest_with_quarantine``, appends exactly once through checkpoints.
+    """
+    parsed = parsed_flat(envelope, keep=("partition", "offset", "value")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        transform(parsed).where(kept()).select(*CLEAN_COLUMNS).write.mode("errorifexists").parquet(table)
+        rejections(parsed).write.mode("errorifexists").parquet(quarantine)
+    finally:
+        parsed.unpersist()
