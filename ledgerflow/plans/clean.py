@@ -103,7 +103,9 @@ def keep_counts(envelope: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def write_clean_and_quarantine(envelope: DataFrame, table: str, quarantine: str) -> None:
+def write_clean_and_quarantine(
+    envelope: DataFrame, table: str, quarantine: str, rules: Rules = DEFAULT_RULES
+) -> None:
     """Clean the messages into ``table`` and every dropped one into ``quarantine``.
 
     Messages are parsed once: the parsed rows are persisted (memory, then
@@ -114,7 +116,7 @@ def write_clean_and_quarantine(envelope: DataFrame, table: str, quarantine: str)
     """
     parsed = parsed_flat(envelope, keep=("partition", "offset", "value")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        transform(parsed).where(kept()).select(*CLEAN_COLUMNS).write.mode("errorifexists").parquet(table)
-        rejections(parsed).write.mode("errorifexists").parquet(quarantine)
+        transform(parsed, rules).where(kept(rules)).select(*CLEAN_COLUMNS).write.mode("errorifexists").parquet(table)
+        rejections(parsed, rules).write.mode("errorifexists").parquet(quarantine)
     finally:
         parsed.unpersist()
