@@ -51,8 +51,10 @@ def read_files(spark: SparkSession, path: str, schema: T.StructType, pattern: st
     """Read every top-level ``*.parquet`` file of a directory, committed or not.
 
     The glob bypasses any commit log; subdirectories and other files are not
-    read; a file lacking a column yields null for it. No matching file gives
-    an empty frame instead of an error.
+    read; a file lacking a column yields null for it, and a narrower stored
+    type (a float amount of the older layout) is widened to the schema's, so
+    files of both layouts read in one scan. No matching file gives an empty
+    frame instead of an error.
     """
     try:
         return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{pattern}")

@@ -238,3 +238,18 @@ def test_archive_reports_where_the_next_ingest_starts(spark):
     starts = {(r.topic, r.partition): r.start_offset for r in spark.read.parquet(f"{folder}/report/restart_offsets").collect()}
     assert starts == {("capteur", 0): 25, ("capteur", 1): 7}
     assert spark.read.parquet(f"{folder}/report/report").count() == 1
+
+
+def test_one_listing_scan_reads_both_layouts(spark, tmp_path):
+    d = tmp_path / "landing"
+    landed_rows(spark, 3, "new").coalesce(1).write.parquet(str(tmp_path / "new"))
+    old = landed_rows(spark, 2, "old", start=10).drop("utilisateur_email")
+    old.withColumn("montant", F.col("montant").cast("float")).coalesce(1).write.parquet(str(tmp_path / "old"))
+    os.makedirs(d)
+    for part in ("new", "old"):
+        name = [f for f in os.listdir(tmp_path / part) if f.endswith(".parquet")][0]
+        os.rename(tmp_path / part / name, d / f"{part}.parquet")
+    out = read_files(spark, str(d), LANDED)
+    assert dict(out.dtypes)["montant"] == "double"
+    rows = {r.id_transaction: r for r in out.collect()}
+    assert len(rows) == 5 and rows["tx-10"].utilisateur_email is None and rows["tx-10"].montant == 10.0
