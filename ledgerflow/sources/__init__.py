@@ -1,0 +1,25 @@
+"""Sources: the message topic, landed tables and generated load-test data."""
+
+from ledgerflow.sources.generate import generate_transactions
+from ledgerflow.sources.tables import (
+    committed_rows,
+    landed_directory,
+    load_table,
+    read_files,
+    read_table,
+    spread,
+)
+from ledgerflow.sources.topic import kafka_options, read_topic, read_topic_table
+
+__all__ = [
+    "committed_rows",
+    "generate_transactions",
+    "kafka_options",
+    "landed_directory",
+    "load_table",
+    "read_files",
+    "read_table",
+    "read_topic",
+    "read_topic_table",
+    "spread",
+]

@@ -210,3 +210,14 @@ def test_streaming_quarantine_and_table_hold_every_message_once(spark, small_dir
 def test_kafka_reader_passes_batch_bounds():
     opts = kafka_options("b:9092", "capteur", "latest", maxOffsetsPerTrigger="1000", minPartitions="12")
     assert opts["maxOffsetsPerTrigger"] == "1000" and opts["minPartitions"] == "12"
+
+
+def test_topic_as_a_table_reads_every_envelope_file(spark, tmp_path):
+    from ledgerflow.sources.topic import read_topic_table
+
+    src = str(tmp_path / "topic")
+    envelope_rows(spark, 0, 4).coalesce(1).write.parquet(src)
+    envelope_rows(spark, 4, 3, partition=1).coalesce(1).write.mode("append").parquet(src)
+    table = read_topic_table(spark, src)
+    assert table.columns == ENVELOPE.fieldNames()
+    assert sorted((r.partition, r.offset) for r in table.collect()) == [(0, i) for i in range(4)] + [(1, i) for i in range(4, 7)]
