@@ -44,8 +44,8 @@ def clean_transactions(envelope: DataFrame, rules: Rules = DEFAULT_RULES, keep:
 
 
 def clean_transactions_intended(envelope: DataFrame) -> DataFrame:
-    """The clean job as first meant: the ``None`` placeholder is dropped and
-    times become Europe/Paris wall-clock time with daylight saving."""
+    """The clean job with the rules as designed: the ``None`` placeholder is
+    dropped and times become Europe/Paris wall-clock time with daylight saving."""
     return clean_transactions(envelope, INTENDED_RULES)
 
 

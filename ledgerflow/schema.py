@@ -116,9 +116,10 @@ OFFSET_LOG = T.StructType(
 class Rules:
     """Parameters of the clean job.
 
-    The defaults reproduce what the original ingest computes: a fixed one-hour
-    shift and a case-sensitive search for the lower-case text ``none``.
-    ``INTENDED`` holds what that job meant to do.
+    The defaults are the rules the ingest applies in production, kept so its
+    output stays comparable: a fixed one-hour shift and a case-sensitive
+    search for the lower-case text ``none``. ``INTENDED_RULES`` holds the
+    rules as designed: the ``None`` placeholder and Paris wall-clock time.
     """
 
     source_currency: str = "USD"
