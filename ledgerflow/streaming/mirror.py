@@ -24,6 +24,8 @@ def mirror_table(
 
     The file source lists the files present at the first start, then each new
     one; its checkpoint remembers what was copied, so nothing is copied twice.
+    When ``src`` is a streaming sink's output, only files its commit log lists
+    are copied.
     Subdirectories and hidden files are not read; changes and deletions of
     copied files are ignored. Rows keep the name of their file in
     ``source_file``.

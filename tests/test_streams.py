@@ -221,3 +221,20 @@ def test_topic_as_a_table_reads_every_envelope_file(spark, tmp_path):
     table = read_topic_table(spark, src)
     assert table.columns == ENVELOPE.fieldNames()
     assert sorted((r.partition, r.offset) for r in table.collect()) == [(0, i) for i in range(4)] + [(1, i) for i in range(4, 7)]
+
+
+def test_directory_mirror_of_a_sink_copies_committed_files_only(spark, tmp_path):
+    src, landing, dest = str(tmp_path / "src"), str(tmp_path / "landing"), str(tmp_path / "bucket")
+
+    def row(i):
+        return (None, f"tx-{i}", None, 1.0, "EUR", None, "p", "m", None, None, None, None, None, None, None)
+
+    spark.createDataFrame([row(1), row(2)], LANDED).drop("file_name").coalesce(1).write.parquet(src)
+    schema = spark.read.parquet(src).schema
+    run_to_end(write_table_stream(spark.readStream.schema(schema).parquet(src), landing, str(tmp_path / "cp1"),
+                                  available_now=True), 300)
+    spark.createDataFrame([row(9)], LANDED).drop("file_name").coalesce(1).write.parquet(str(tmp_path / "stray"))
+    stray = [f for f in os.listdir(tmp_path / "stray") if f.endswith(".parquet")][0]
+    os.rename(tmp_path / "stray" / stray, os.path.join(landing, "part-stray.parquet"))
+    run_to_end(mirror_table(spark, landing, dest, schema, str(tmp_path / "cp2"), available_now=True), 300)
+    assert sorted(r.id_transaction for r in read_table(spark, dest).collect()) == ["tx-1", "tx-2"]
