@@ -87,7 +87,16 @@ def inspect_json(df: DataFrame, column: str = "value", keep: tuple[str, ...] = (
     much again and change nothing but spacing.
     """
     text = value_text(column)
-    valid = F.coalesce(F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull(), F.lit(False))
+    # The variant parser refuses repeated keys, which JSON allows; for those
+    # objects and arrays the streaming parser behind json_object_keys and
+    # json_array_length decides. It runs only where the first parse failed.
+    structural = (
+        F.when(text.rlike(r"^\s*\{"), F.json_object_keys(text).isNotNull())
+        .when(text.rlike(r"^\s*\["), F.json_array_length(text).isNotNull())
+        .otherwise(F.lit(False))
+    )
+    document = F.try_parse_json(text).isNotNull() | structural
+    valid = F.coalesce(F.is_valid_utf8(text) & document, F.lit(False))
     return df.select(*keep, F.when(valid, text).alias("json"), valid.alias("is_valid"))
 
 
