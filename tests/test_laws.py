@@ -48,3 +48,17 @@ def test_encoding_then_parsing_gives_back_the_parsed_row(spark, small_dir):
     parsed = parse_transactions(load_table(spark, small_dir, "topic_messages"))
     again = parse_transactions(encode_json(parsed, TRANSACTION_FIELDS))
     assert rows(again) == rows(parsed)
+
+
+def test_spread_adds_no_shuffle_to_a_well_split_scan(spark, tmp_path):
+    from ledgerflow.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = str(tmp_path / "many")
+    spark.range(0, 10000, 1, cores * 2).write.parquet(many)
+    wide = spark.read.parquet(many)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 100, 1, 1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_out.collect()) == list(range(100))
