@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.functions.timestamps import to_timestamp_strict
 from ledgerflow.schema import TRANSACTION, TRANSACTION_FIELDS
 
 # Wire format of times: ISO-8601 with microseconds and no zone.
@@ -31,13 +32,48 @@ def decode_value(df: DataFrame, column: str = "value", alias: str = "transaction
     return df.select(value_text(column).alias(alias))
 
 
+#: Only JSON as the standard has it: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _fits_in_object(text: Column) -> Column:
+    """Whether the text can be a member of an object, so that it does not close an array around it."""
+    return F.coalesce(F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1, F.lit(False))
+
+
+def _one_document(text: Column) -> Column:
+    """Whether the text is one whole JSON document, with nothing after it.
+
+    The parser stops at the end of the first document. Inside an array more
+    text shows up as a second element or an error, unless it closes the array
+    itself; inside an object it can't do that, too.
+    """
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce(F.size(element) == 1, F.lit(False)) & _fits_in_object(text)
+
+
 def parsed(text: Column, schema: T.StructType = TRANSACTION) -> Column:
     """Permissive parse of JSON text against a fixed schema.
 
-    A null, broken or non-object value gives null fields; a field whose value
-    misfits its type is null while the rest of the object is kept.
+    Anything but one JSON object gives null fields; a field whose value
+    misfits its type is null while the rest of the object is kept. A number in
+    a text field is kept as its text. Times are read from ISO-8601 text only.
     """
-    return F.from_json(text, schema)
+    times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in times else f for f in schema.fields])
+    # Within an array, a second document or text after the first one is noticed. Only text that may close the array
+    # early needs a closer look.
+    documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(as_text), STRICT_JSON)
+    whole = ~text.rlike(r"\}\s*\]") | _fits_in_object(text)
+
+    def only(found: Column) -> Column:
+        document = F.element_at(found, 1)
+        fields = [(to_timestamp_strict(document[f.name]) if f.name in times else document[f.name]).alias(f.name)
+                  for f in schema.fields]
+        return F.when((F.size(found) == 1) & whole, F.struct(*fields))
+
+    # The transform names the parsed value, so that each message is parsed once.
+    return F.element_at(F.transform(F.array(documents), only), 1)
 
 
 def expand_struct(df: DataFrame, struct: Column, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -96,7 +132,7 @@ def inspect_json(df: DataFrame, column: str = "value", keep: tuple[str, ...] = (
         .otherwise(F.lit(False))
     )
     document = F.try_parse_json(text).isNotNull() | structural
-    valid = F.coalesce(F.is_valid_utf8(text) & document, F.lit(False))
+    valid = F.coalesce(F.is_valid_utf8(text) & document & _one_document(text), F.lit(False))
     return df.select(*keep, F.when(valid, text).alias("json"), valid.alias("is_valid"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 # ISO-8601 forms accepted from text: a date, optionally a time with up to six
 # fraction digits, optionally a zone designator (Z or +hh:mm / -hh:mm).
-ISO_8601 = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_8601 = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def to_timestamp_strict(column: Column) -> Column:
