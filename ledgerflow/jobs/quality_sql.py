@@ -34,8 +34,9 @@ SELECT topic, "partition", count(lag)::BIGINT AS dated_rows, count(*) FILTER (WH
   max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds
 FROM l GROUP BY ALL"""
 
-DAILY_TOTALS_SQL = """SELECT CAST(timezone('UTC', date) AS DATE) AS day, devise, type_transaction,
-  count(*)::BIGINT AS transactions, count(montant)::BIGINT AS priced, round(sum(montant), 2) AS total
+DAILY_TOTALS_SQL = """SELECT CAST(timezone('UTC', date) - INTERVAL 1 HOUR AS DATE) AS day, devise, type_transaction,
+  count(*)::BIGINT AS transactions, count(montant)::BIGINT AS priced,
+  round(sum(CAST(montant AS DECIMAL(20, 6))), 2)::DOUBLE AS total
 FROM landed_rows
 WHERE file_name IN (SELECT file_name FROM sink_log) AND date IS NOT NULL
 GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Daily totals of the clean table, in batch or as a watermarked stream."""
+"""Daily totals of the clean table, in batch or over a stream."""
 
 from __future__ import annotations
 
@@ -10,33 +10,23 @@ def _measures() -> list:
     return [
         F.count(F.lit(1)).cast("long").alias("transactions"),
         F.count("montant").cast("long").alias("priced"),
-        F.round(F.sum("montant"), 2).alias("total"),
+        # Decimals add up to the same cents in any order.
+        F.round(F.sum(F.col("montant").cast("decimal(20,6)")), 2).cast("double").alias("total"),
     ]
 
 
-def daily_totals(clean: DataFrame) -> DataFrame:
+def daily_totals(clean: DataFrame, shift_hours: int = 1) -> DataFrame:
     """Per calendar day of the transaction time, currency and transaction type:
     rows, rows with an amount, and the total amount rounded to cents.
 
     Amounts are summed per currency, never across currencies. Rows without a
     time are left out. Few groups, so each task pre-aggregates its rows and
-    only partial sums are shuffled.
+    only partial sums are shuffled. The clean table's times are shifted by
+    ``shift_hours``, which is undone, so each transaction counts on its own day.
+
+    Over a stream, use it with output mode ``update`` or ``complete``: the state
+    holds one row for each group, and a late row still reaches its total.
     """
-    dated = clean.where(F.col("date").isNotNull()).withColumn("day", F.to_date("date"))
+    own_time = F.col("date") - F.make_dt_interval(hours=F.lit(shift_hours))
+    dated = clean.where(F.col("date").isNotNull()).withColumn("day", F.to_date(own_time))
     return dated.groupBy("day", "devise", "type_transaction").agg(*_measures())
-
-
-def daily_totals_stream(clean: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """The same totals over a stream of clean rows, one-day windows on the
-    transaction time. A window is emitted once the watermark, the latest time
-    seen minus ``lateness``, passes its end; rows later than that are dropped
-    by the watermark, so ``lateness`` must cover the lag ``late_messages``
-    measures."""
-    windows = (
-        clean.where(F.col("date").isNotNull())
-        .withWatermark("date", lateness)
-        .groupBy(F.window("date", "1 day"), "devise", "type_transaction")
-        .agg(*_measures())
-    )
-    return windows.select(F.to_date(F.col("window.start")).alias("day"), "devise", "type_transaction",
-                          "transactions", "priced", "total")

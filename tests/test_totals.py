@@ -1,9 +1,9 @@
-"""Daily totals: batch against stream, and the watermark's cut-off for late rows."""
+"""Daily totals: batch against stream, days before the shift, and late rows."""
 
 import datetime as dt
 from collections import Counter
 
-from ledgerflow.plans.totals import daily_totals, daily_totals_stream
+from ledgerflow.plans.totals import daily_totals
 from ledgerflow.schema import CLEAN
 from ledgerflow.sources.tables import load_table
 from ledgerflow.plans.clean import clean_transactions
@@ -15,7 +15,7 @@ def test_stream_totals_equal_batch_totals(spark, small_dir, tmp_path):
     rows.repartition(4).write.parquet(src)
     stream = spark.readStream.schema(CLEAN).option("maxFilesPerTrigger", 1).parquet(src)
     query = (
-        daily_totals_stream(stream, "36500 days")
+        daily_totals(stream)
         .writeStream.outputMode("complete").format("memory").queryName("totals_all")
         .trigger(availableNow=True).start()
     )
@@ -29,12 +29,12 @@ def row(day, hour, amount):
             None, None, "a", None)
 
 
-def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
+def test_late_rows_reach_their_total(spark, tmp_path):
     src = str(tmp_path / "clean")
     spark.createDataFrame([row(10, 12, 1.0), row(20, 12, 2.0)], CLEAN).coalesce(1).write.parquet(src)
     stream = spark.readStream.schema(CLEAN).option("maxFilesPerTrigger", 1).parquet(src)
     query = (
-        daily_totals_stream(stream, "3 days")
+        daily_totals(stream)
         .writeStream.outputMode("update").format("memory").queryName("totals_late")
         .option("checkpointLocation", str(tmp_path / "cp")).start()
     )
@@ -44,5 +44,12 @@ def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     days = {(r.day, r.total) for r in spark.table("totals_late").collect()}
-    assert (dt.date(2024, 3, 1), 5.0) not in days
+    assert (dt.date(2024, 3, 1), 5.0) in days
     assert (dt.date(2024, 3, 19), 4.0) in days
+
+
+def test_last_hour_counts_on_its_own_day(spark):
+    """A transaction of 23:30 is stored as 00:30 of the next day."""
+    stored = ("tx", "achat", 0.1, "EUR", dt.datetime(2024, 3, 11, 0, 30), *row(1, 1, 1.0)[5:])
+    totals = daily_totals(spark.createDataFrame([stored, stored, stored], CLEAN)).collect()
+    assert [(r.day, r.total) for r in totals] == [(dt.date(2024, 3, 10), 0.3)]
