@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow import session
 from ledgerflow.plans.landing import LANDING_DIR, new_file_names
 from ledgerflow.streaming.sinks import write_table_stream
 
@@ -38,35 +42,46 @@ def mirror_table(
     return write_table_stream(ordered, dest, checkpoint, available_now=available_now)
 
 
+def mirrored_rows(spark: SparkSession, dest: str, landed: DataFrame) -> DataFrame:
+    """What ``mirror_from_events`` has copied: ``source_file`` and the other columns of ``landed``.
+
+    Each batch has a folder of its own, which counts once its write has succeeded.
+    """
+    folders = [f"{dest.rstrip('/')}/{name}" for name in session.list_names(spark, dest) if name.startswith("copy-")]
+    done = [folder for folder in folders if session.exists(spark, f"{folder}/_SUCCESS")]
+    columns = [T.StructField("source_file", T.StringType()), *[f for f in landed.schema.fields if f.name != "file_name"]]
+    return spark.read.schema(T.StructType(columns)).parquet(*done) if done else session.empty_frame(spark, T.StructType(columns))
+
+
 def mirror_from_events(
     events: DataFrame,
-    landed: DataFrame,
+    landed: Callable[[], DataFrame],
     dest: str,
     checkpoint: str,
     landing_dir: str = LANDING_DIR,
     available_now: bool = False,
-    salts: int = 16,
 ) -> StreamingQuery:
     """Copy landed files named by a stream of file-system events, each once.
 
     A file counts when it is created in, or moved into, the top level of the
-    landing directory; the name is deduplicated in the streaming state, then
-    joined to the landed rows of that file. Names without rows add nothing.
-
-    Adaptive execution does not split skewed joins inside micro-batches, so
-    the join is salted: each name is repeated ``salts`` times and each landed
-    row carries one seeded pseudo-random salt (the same again when a task over
-    the same split is retried), so one large file, even one of identical
-    copies, spreads over ``salts`` tasks. Every salt value meets every name,
-    so each row still matches exactly once.
+    landing directory. Every batch calls ``landed`` for the rows as they are
+    then, tagged with ``file_name``, so files that land while the query runs
+    are found. A name without rows yet waits for a later batch. Names are kept
+    beside the copies and compared with what was copied, so a batch that runs
+    again copies nothing twice. Read the copies with ``mirrored_rows``.
     """
     names = new_file_names(events, landing_dir).select("file_name").dropDuplicates(["file_name"])
-    salted_names = names.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted_rows = landed.withColumn("_salt", F.floor(F.rand(seed=17) * salts).cast("int"))
-    rows = (
-        salted_names.join(salted_rows, ["file_name", "_salt"], "inner")
-        .drop("_salt")
-        .withColumnRenamed("file_name", "source_file")
-    )
-    columns = ["source_file"] + [c for c in landed.columns if c != "file_name"]
-    return write_table_stream(rows.select(*columns), dest, checkpoint, available_now=available_now)
+    named = f"{dest.rstrip('/')}/_named"
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("append").parquet(named)
+        rows = landed()
+        copied = mirrored_rows(spark, dest, rows).select(F.col("source_file").alias("file_name")).distinct()
+        waiting = spark.read.schema("file_name string").parquet(named).distinct().join(copied, "file_name", "left_anti")
+        columns = [F.col(f"`{c}`") for c in rows.columns if c != "file_name"]
+        new = rows.join(waiting, "file_name").select(F.col("file_name").alias("source_file"), *columns)
+        new.write.parquet(f"{dest.rstrip('/')}/copy-{batch_id}-{uuid.uuid4().hex[:12]}")
+
+    writer = names.writeStream.foreachBatch(copy).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -35,7 +35,9 @@ def check_sink(spark: SparkSession, path: str, checkpoint: str) -> None:
         raise ValueError("keep the checkpoint outside the table directory")
     sink_log = session.list_names(spark, f"{path.rstrip('/')}/{SINK_LOG_DIR}")
     used = any(n[0].isdigit() for n in sink_log)
-    fresh = not any(n[0].isdigit() for n in session.list_names(spark, f"{checkpoint.rstrip('/')}/commits"))
+    # A batch is planned in offsets/ before it is written, so a checkpoint is known as used even if its first batch
+    # reached the table and the query stopped before noting that in commits/.
+    fresh = not any(n[0].isdigit() for n in session.list_names(spark, f"{checkpoint.rstrip('/')}/offsets"))
     if used and fresh:
         raise SinkInUseError(f"{path} already holds committed output; resume with its own checkpoint")
 
@@ -118,9 +120,10 @@ def write_topic(
     return None
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 3600.0) -> None:
-    """Wait for an available-now query to finish; raise its error, or on timeout."""
-    finished = query.awaitTermination(timeout_s)
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an available-now query to finish, however long, unless ``timeout_s`` is given; raise its error, or on
+    timeout."""
+    finished = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() or True
     if not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")

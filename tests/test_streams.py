@@ -16,8 +16,8 @@ from ledgerflow.plans.clean import clean_transactions
 from ledgerflow.schema import CLEAN_COLUMNS, ENVELOPE, LANDED
 from ledgerflow.sources.tables import load_table, read_table
 from ledgerflow.sources.topic import kafka_options, read_topic
-from ledgerflow.streaming.mirror import mirror_from_events, mirror_table
-from ledgerflow.streaming.sinks import as_messages, run_to_end, write_table_stream, write_topic
+from ledgerflow.streaming.mirror import mirror_from_events, mirror_table, mirrored_rows
+from ledgerflow.streaming.sinks import SinkInUseError, as_messages, run_to_end, write_table_stream, write_topic
 from ledgerflow.plans import resume
 
 
@@ -112,20 +112,49 @@ def test_mirror_from_events_copies_each_file_once(spark, tmp_path):
              (5, t, "created", "/data/landing/sub", None, True),
              (6, t, "modified", "/data/landing/c.parquet", None, False)]
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(events_dir)
-    landed = spark.createDataFrame(
-        [(n, f"tx-{n}-{i}", None, 1.0, "EUR", None, "p", "m", None, None, None, None, None, None, None)
-         for n in ["a.parquet", "b.parquet", "c.parquet"] for i in range(2)], LANDED)
+    def land(*names):
+        rows = [(n, f"tx-{n}-{i}", None, 1.0, "EUR", None, "p", "m", None, None, None, None, None, None, None)
+                for n in names for i in range(2)]
+        spark.createDataFrame(rows, LANDED).coalesce(1).write.mode("append").parquet(str(tmp_path / "landed"))
 
-    def run():
+    def landed():
+        return spark.read.parquet(str(tmp_path / "landed"))
+
+    def announce(*events):
+        spark.createDataFrame(list(events), schema).coalesce(1).write.mode("append").parquet(events_dir)
+
+    def copied():
+        return sorted(r.source_file for r in mirrored_rows(spark, dest, landed()).collect())
+
+    def start(available_now=False):
         events = spark.readStream.schema(schema).parquet(events_dir)
-        run_to_end(mirror_from_events(events, landed, dest, cp, available_now=True), 300)
-        return sorted(r.source_file for r in read_table(spark, dest).collect())
-
-    assert run() == ["a.parquet"] * 2 + ["b.parquet"] * 2
-    spark.createDataFrame([(7, t, "created", "/data/landing/a.parquet", None, False),
-                           (8, t, "created", "/data/landing/c.parquet", None, False)], schema
-                          ).coalesce(1).write.mode("append").parquet(events_dir)
-    assert run() == ["a.parquet"] * 2 + ["b.parquet"] * 2 + ["c.parquet"] * 2
+        return mirror_from_events(events, landed, dest, cp, available_now=available_now)
+
+    land("a.parquet", "c.parquet")
+    query = start()
+    query.processAllAvailable()
+    assert copied() == ["a.parquet"] * 2
+    land("b.parquet", "d.parquet")  # while the query runs; b was announced before it had rows
+    announce((7, t, "created", "/data/landing/a.parquet", None, False), (8, t, "created", "/data/landing/d.parquet", None, False))
+    query.processAllAvailable()
+    query.stop()
+    assert copied() == ["a.parquet"] * 2 + ["b.parquet"] * 2 + ["d.parquet"] * 2
+    announce((9, t, "created", "/data/landing/c.parquet", None, False))
+    run_to_end(start(available_now=True), 300)
+    assert copied() == [f"{n}.parquet" for n in "abcd" for _ in range(2)]
+
+
+def test_restart_after_a_stop_before_the_commit_note(spark, tmp_path):
+    """The first batch reached the table, but the query stopped before noting so in the checkpoint."""
+    src, table, cp = (str(tmp_path / n) for n in ("src", "table", "cp"))
+    spark.range(5).write.parquet(src)
+    stream = spark.readStream.schema("id long").parquet(src)
+    run_to_end(write_table_stream(stream, table, cp, available_now=True))
+    os.rename(f"{cp}/commits", str(tmp_path / "lost"))
+    run_to_end(write_table_stream(stream, table, cp, available_now=True))
+    assert sorted(r.id for r in read_table(spark, table).collect()) == list(range(5))
+    with pytest.raises(SinkInUseError):
+        write_table_stream(stream, table, str(tmp_path / "new"), available_now=True)
 
 
 def test_directory_mirror_backfills_then_copies_new_files(spark, tmp_path):
