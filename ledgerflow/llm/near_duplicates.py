@@ -126,6 +126,75 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         common >= threshold * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _numbered(buckets: DataFrame) -> DataFrame:
+    """The buckets with two texts or more, with each text's number in its bucket."""
+    order = Window.partitionBy("key").orderBy("node")
+    numbered = buckets.withColumns({"nth": F.row_number().over(order), "next": F.lead("node").over(order)})
+    return numbered.where("nth > 1 or next is not null").drop("next")
+
+
+def _split(buckets: DataFrame, first: int, need: float) -> DataFrame:
+    """The buckets whose texts are not all connected, as far as texts from number ``first`` on have others after them.
+
+    A text leaves a bucket that has no other text near enough to it in size.
+    """
+    pieces = buckets.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("nth").alias("last"),
+                                        F.min("n").alias("smallest"), F.max("overlap").alias("most"))
+    possible = F.least("overlap", "most") >= need * (F.col("n") + F.col("smallest")) - 0.001
+    open_ = buckets.join(pieces.where(f"low != high and last > {first}"), "key").where(possible)
+    return open_.select(*buckets.columns)
+
+
+def _untested(buckets: DataFrame, first: int, stop: int, need: float) -> tuple[DataFrame | None, DataFrame]:
+    """Pairs of the texts numbered ``first`` to ``stop - 1`` with later ones of another piece, and the open buckets.
+
+    Left out are pairs whose possible overlap is too small for their sizes.
+    """
+    buckets = saved(_split(buckets, first, need), "buckets")
+    if buckets.isEmpty():
+        return None, buckets
+    lead = buckets.where(F.col("nth").between(first, stop - 1)).select(
+        "key", F.col("node").alias("a"), F.col("nth").alias("lead"), F.col("root").alias("r"), F.col("n").alias("m"),
+        F.col("overlap").alias("other"))
+    possible = F.least("overlap", "other") >= need * (F.col("n") + F.col("m")) - 0.001
+    pairs = buckets.join(lead, "key").where(F.expr("nth > lead and root != r") & possible).select("a", F.col("node").alias("b")).distinct()
+    return pairs, buckets
+
+
+def _connected(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets with the roots that follow from new links."""
+    known = buckets.select("node", "root").distinct()
+    between = links.join(known.toDF("a", "ra"), "a").join(known.toDF("b", "rb"), "b").select(
+        F.col("ra").alias("a"), F.col("rb").alias("b"))
+    roots = components(between).toDF("root", "new")
+    return buckets.join(roots, "root", "left").withColumn("root", F.coalesce("new", "root")).drop("new")
+
+
+def _by_rare_shingles(nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Buckets in which every two of ``nodes`` meet that are similar enough, and few others.
+
+    Shingles are put in one order, the rarest first. Let two texts have ``n``
+    and ``m`` shingles, and let the first common one be the ``p``-th of a text,
+    from 0. They have at most ``n - p`` in common, and need
+    ``t / (1 + t) * (n + m)``. So only the first shingles matter, the fewer the
+    nearer the two are in size. A bucket is a shingle with two classes of sizes.
+    Texts that merely share a long passage have rarer shingles before it.
+    """
+    width, need = math.log(1.05), threshold / (1 + threshold)
+    cells = nodes.join(sets, "node").select("node", "root", F.size("cells").alias("n"), F.explode("cells").alias("cell"))
+    common = cells.groupBy("cell").agg(F.count("*").alias("texts"))
+    first = F.slice(F.array_sort(F.collect_list(F.struct("texts", "cell"))), 1, F.floor((1 - threshold) * F.first("n") + 1.001).cast("int"))
+    ordered = cells.join(common, "cell").groupBy("node", "root", "n").agg(first.alias("first"))
+    placed = ordered.select("node", "root", "n", F.posexplode("first").alias("p", "shingle")).where("shingle.texts > 1")
+    own = F.floor(F.log("n") / width)
+    reach = math.ceil(-math.log(threshold) / width)
+    other = F.explode(F.sequence(own - reach, own + reach)).alias("other")
+    smallest = F.greatest(F.exp(F.col("other") * width), threshold * F.col("n"))
+    sized = placed.select("node", "root", "n", "p", "shingle.cell", own.alias("own"), other)
+    return sized.where(F.col("n") - F.col("p") >= need * (F.col("n") + smallest) - 0.001).select(
+        F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "node", "root", "n", (F.col("n") - F.col("p")).alias("overlap"))
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of near-duplicates of each row: ``doc_id`` and ``class_id``, the smallest id of the class.
 
@@ -146,40 +215,30 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     firsts = saved(signed.groupBy("h1", "h2").agg(F.min("id").alias("node")), "texts")
     copies = signed.select("id", "h1", "h2").join(firsts, ["h1", "h2"]).select(F.col("id").alias("a"), F.col("node").alias("b"))
     distinct = signed.join(firsts.select("h1", "h2", F.col("node").alias("id")), ["h1", "h2", "id"], "left_semi")
-    in_band = Window.partitionBy("key").orderBy("node")
-    buckets = (
-        distinct.select(F.explode("keys").alias("key"), F.col("id").alias("node")).distinct()
-        .select("key", "node", F.row_number().over(in_band).alias("nth"), F.lead("node").over(in_band).alias("next"))
-        .where("nth > 1 or next is not null").select("key", "node", "nth", F.col("node").alias("root"))
-    )
-    buckets = saved(buckets, "buckets")
+    bands = distinct.select(F.explode("keys").alias("key"), F.col("id").alias("node"), F.col("id").alias("root"),
+                           F.lit(0).alias("n"), F.lit(0).alias("overlap")).distinct()
+    buckets = saved(_numbered(bands), "buckets")
     involved = firsts.join(buckets.select("node").distinct(), "node", "left_semi").withColumnRenamed("node", "id")
     sets = saved(texts.join(involved, ["id", "h1", "h2"], "left_semi").select("id", "text").mapInArrow(
         _compared, "node long, cells array<int>").dropDuplicates(["node"]), "shingles")
 
-    # In each band, the first text is compared with all others, then the second and third, then the next four, and so
-    # on, with all that are not connected with them yet. Bands in one piece are done, so this ends after few rounds.
-    links, tested, first = copies.where("a != b"), None, 1
+    # The first three texts of each band are compared with all others of it, which connects most copies. Texts of bands
+    # that are still in pieces get new buckets, by their rarest shingles. There the first 15 texts are compared with all
+    # others that are not connected with them yet, then the next 240, and so on until no bucket is in pieces.
+    need = threshold / (1 + threshold)
+    links, first, stop, refined = copies.where("a != b"), 1, 4, False
     while True:
-        split = buckets.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("nth").alias("last")).where(
-            f"low != high and last > {first}").select("key")
-        buckets = saved(buckets.join(split, "key", "left_semi"), "buckets")
-        if buckets.isEmpty():
+        pairs, buckets = _untested(buckets, first, stop, need)
+        if pairs is None:
             break
-        lead = buckets.where(F.col("nth").between(first, 2 * first - 1)).select("key", F.col("node").alias("a"), F.col("nth").alias("n"), F.col("root").alias("r"))
-        pairs = buckets.join(lead, "key").where("nth > n and root != r").select("a", F.col("node").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
         found = saved(_links(pairs, sets, threshold), "links")
         links = links.unionByName(found)
-        roots = components(found.join(buckets.select("node", "root").distinct().select(F.col("node").alias("a"), F.col("root").alias("ra")), "a")
-                           .join(buckets.select("node", "root").distinct().select(F.col("node").alias("b"), F.col("root").alias("rb")), "b")
-                           .select(F.col("ra").alias("a"), F.col("rb").alias("b")))
-        buckets = buckets.join(roots.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left").select(
-            "key", "node", "nth", F.coalesce("new", "root").alias("root"))
-        first *= 2
+        buckets = _connected(buckets, found)
+        first, stop = stop, 16 * stop
+        if not refined:
+            rest = _split(buckets, 1, need).select("node", "root").distinct()
+            buckets, first, refined = saved(_numbered(_by_rare_shingles(rest, sets, threshold)), "buckets"), 1, True
+            stop = 16
     roots = components(links)
     ids = docs.select("doc_id", F.coalesce("doc_id", unnamed).alias("id"))
     return ids.join(roots, F.col("id") == F.col("node"), "left").select("doc_id", F.coalesce("root", "id").alias("class_id"))
@@ -194,6 +253,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         kept["doc_id"].alias("kept_id"), "rows"), "kept")
     same = docs["doc_id"].eqNullSafe(F.col("kept_id"))
     single = docs.join(kept.where("rows = 1"), same, "left_semi")
+    if kept.where("rows > 1").isEmpty():
+        return single
     repeated = docs.join(kept.where("rows > 1"), same, "left_semi").where("doc_id is not null").dropDuplicates(["doc_id"])
     unnamed = docs.join(kept.where("rows > 1"), same, "left_semi").where("doc_id is null").dropDuplicates(["text"])
     return single.unionByName(repeated).unionByName(unnamed)
