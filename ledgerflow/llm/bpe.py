@@ -13,6 +13,7 @@ import hashlib
 import heapq
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -99,12 +100,9 @@ def merge(piece: bytes, ranks: dict[bytes, int], tail: int = 0, left: dict[bytes
     before = list(range(-1, n))
     last = n - 1 - tail
     end[last] = n
-    heap = []
-    for i in range(last):
-        e = end[i + 1]
-        r = get(piece[i:e])
-        if r is not None:
-            heap.append((r, i, e))
+    heap = [(r, i, i + 2) for i in range(last - 1) if (r := get(piece[i : i + 2])) is not None]
+    if last > 0 and (r := get(piece[last - 1 :])) is not None:
+        heap.append((r, last - 1, n))
     heapq.heapify(heap)
     while heap:
         _, i, e = pop(heap)
@@ -187,8 +185,10 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame
         for batch in slices(batches, limit=SLICE_BYTES // 2):
             split = [tokenizer.split(text or "") for text in batch.column(1).to_pylist()]
             known.learn(set().union(*split))
-            ids = [[i for piece in pieces for i in known[piece]] for pieces in split]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32) for pieces in split]
+            offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 
