@@ -99,8 +99,10 @@ def _cuts(sized: DataFrame, share: float, weights: tuple[int, ...], most: float)
         .groupBy("d.source").agg(F.max("key").alias("cut"))
     )
     cuts = exact.unionByName(earlier).groupBy("source").agg(F.max("cut").alias("cut"))
-    return sources.alias("s").join(cuts.alias("c"), F.col("s.source").eqNullSafe(F.col("c.source")), "left").select(
+    cuts = sources.alias("s").join(cuts.alias("c"), F.col("s.source").eqNullSafe(F.col("c.source")), "left").select(
         "s.source", "source_size", "target", "epochs", F.coalesce("cut", F.lit(-1.0)).alias("cut"))
+    # Once written, its size is known: Spark broadcasts it if it is small, and documents need no shuffle by source.
+    return saved(cuts.coalesce(1), "mix-cuts")
 
 
 def mix_sizes(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2), most: float = 2.0,
