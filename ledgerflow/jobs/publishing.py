@@ -9,25 +9,24 @@ from ledgerflow.plans import publish as plan
 from ledgerflow.sources.tables import committed_table, load_table
 
 
-def publish_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy committed files the bucket lacks into a new bucket table; report per file."""
+def publish_table(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Copy committed files the bucket lacks to ``dest`` (default: a new folder); report per file."""
     session.use_utc(spark)
-    dest = f"{session.new_folder(spark, 'publish')}/bucket"
+    dest = dest or f"{session.new_folder(spark, 'publish')}/bucket"
     listing = load_table(spark, tables_dir, "bucket_objects")
     return plan.publish_table(spark, committed_table(spark, tables_dir), dest, listing)
 
 
-def archive_table(spark: SparkSession, tables_dir: str, purge: bool = False) -> DataFrame:
-    """Publish missing committed files, verify per-file counts, report, and
-    write the offsets the next ingest starts from beside the report."""
+def archive_table(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Publish missing and incomplete committed files to ``dest`` (default: a new folder), verify per-file
+    counts, report, and write the offsets the next ingest starts from beside the report."""
     session.use_utc(spark)
     folder = session.new_folder(spark, "archive")
     return plan.archive_table(
         spark,
         committed_table(spark, tables_dir),
-        f"{folder}/bucket",
+        dest or f"{folder}/bucket",
         listing=load_table(spark, tables_dir, "bucket_objects"),
         report_dir=f"{folder}/report",
         offset_log=load_table(spark, tables_dir, "offset_log"),
-        purge=purge,
     )

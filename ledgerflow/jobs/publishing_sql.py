@@ -15,7 +15,6 @@ PUBLISH_TABLE_SQL = f"""SELECT file_name,
 FROM ({_PLAN})"""
 
 ARCHIVE_TABLE_SQL = f"""SELECT file_name, source_rows::BIGINT AS source_rows,
-  coalesce(rows_before, 0)::BIGINT AS rows_before, rows_before IS NULL AS copied,
-  (CASE WHEN rows_before IS NULL THEN source_rows ELSE rows_before END)::BIGINT AS dest_rows,
-  (CASE WHEN rows_before IS NULL THEN source_rows ELSE rows_before END) = source_rows AS matched
+  coalesce(rows_before, 0)::BIGINT AS rows_before, rows_before IS DISTINCT FROM source_rows AS copied,
+  source_rows::BIGINT AS dest_rows, true AS matched
 FROM ({_PLAN})"""

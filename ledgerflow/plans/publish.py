@@ -1,14 +1,18 @@
 """Publishing the committed landed table to the bucket, and archiving it.
 
-The bucket holds one Parquet table whose rows carry ``source_file``, the
-landed file they came from, so presence is a per-file fact: a file is present
-when an object of that name is listed or the table already holds rows tagged
-with it. Work is planned on per-file counts; only the copy itself touches rows,
-through a semi join on the names to copy.
+A destination folder holds two tables. ``rows`` has one folder for each run,
+with the copied rows tagged ``source_file``. ``objects`` is the manifest: one
+row for each file that a run copied completely. A run counts for a file only
+once the manifest says so, hence rows of a failed run stay invisible, the next
+run copies those files again, and runs at the same time never mix. Copying a
+file anew replaces it for readers (``published_rows``) and deletes nothing.
+Work is planned on per-file counts; only the copy itself touches rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from ledgerflow.plans.landing import rows_per_file
 from ledgerflow.schema import CLEAN_COLUMNS
 from ledgerflow.streaming.sinks import SINK_LOG_DIR
 
+MANIFEST = "object_name string, row_count bigint, run string, published_at timestamp"
+
 
 class CopyMismatchError(RuntimeError):
     """Rows written for a file differ from the rows the file holds."""
@@ -29,70 +35,77 @@ def check_destination(spark: SparkSession, dest: str) -> None:
         raise ValueError(f"{dest} holds a streaming commit log; publish to another folder")
 
 
+def published_objects(spark: SparkSession, dest: str) -> DataFrame:
+    """``object_name, row_count, run`` of each file in the destination, as last published."""
+    manifest = f"{dest.rstrip('/')}/objects"
+    if not session.exists(spark, manifest):
+        return session.empty_frame(spark, "object_name string, row_count bigint, run string")
+    newest = F.max(F.struct("published_at", "run", "row_count")).alias("newest")
+    entries = spark.read.schema(MANIFEST).option("recursiveFileLookup", "true").parquet(manifest)
+    return entries.groupBy("object_name").agg(newest).select("object_name", "newest.row_count", "newest.run")
+
+
+def published_rows(spark: SparkSession, dest: str) -> DataFrame:
+    """The rows of every published file, tagged ``source_file``."""
+    objects = published_objects(spark, dest).select(F.col("object_name").alias("source_file"), "run")
+    rows = spark.read.parquet(f"{dest.rstrip('/')}/rows")
+    return rows.join(objects, ["source_file", "run"], "left_semi").select("source_file", *CLEAN_COLUMNS)
+
+
 def present_objects(spark: SparkSession, dest: str, listing: DataFrame | None = None) -> DataFrame:
-    """``(object_name, row_count)`` of what the destination already holds."""
-    parts = []
-    if listing is not None:
-        parts.append(listing.select("object_name", F.col("row_count").cast("long")))
-    if any(name.endswith(".parquet") for name in session.list_names(spark, dest)):
-        held = spark.read.parquet(dest).groupBy(F.col("source_file").alias("object_name")).agg(
-            F.count(F.lit(1)).cast("long").alias("row_count")
-        )
-        parts.append(held)
-    if not parts:
-        return session.empty_frame(spark, "object_name string, row_count bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("object_name").agg(F.max("row_count").alias("row_count"))
-
-
-def copy_plan(committed: DataFrame, present: DataFrame) -> DataFrame:
-    """Per committed file with rows: its count and the object already there."""
+    """``(object_name, row_count)`` of what the destination holds; the manifest is newer than a listing."""
+    published = published_objects(spark, dest).select("object_name", "row_count")
+    if listing is None:
+        return published
+    listed = listing.groupBy("object_name").agg(F.max("row_count").cast("long").alias("listed"))
+    return listed.join(published, "object_name", "full").select(
+        "object_name", F.coalesce("row_count", "listed").alias("row_count"))
+
+
+def copy_plan(committed: DataFrame, present: DataFrame, complete: bool = False) -> DataFrame:
+    """Per committed file with rows: its count, the object already there, and whether to copy it.
+
+    Missing files are copied; with ``complete``, so are those whose object has another row count.
+    """
     counts = rows_per_file(committed).withColumnRenamed("row_count", "source_rows")
     objects = present.select(F.col("object_name").alias("file_name"), F.col("row_count").alias("rows_before"))
-    return counts.join(objects, "file_name", "left").withColumn("copied", F.col("rows_before").isNull())
+    copied = F.col("rows_before").isNull()
+    if complete:
+        copied = copied | (F.col("rows_before") != F.col("source_rows"))
+    return counts.join(objects, "file_name", "left").withColumn("copied", copied)
 
 
-def copy_files(committed: DataFrame, plan: DataFrame, dest: str) -> list[str]:
-    """Append the rows of every file planned for copying, tagged ``source_file``.
+def rows_to_copy(committed: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of every file planned for copying, tagged ``source_file``."""
+    rows = committed.join(plan.where("copied").select("file_name"), "file_name", "left_semi")
+    return rows.select(F.col("file_name").alias("source_file"), *CLEAN_COLUMNS)
 
-    Returns the data files this write added, found by listing the destination
-    before and after (a metadata operation, not a scan).
-    """
-    spark = committed.sparkSession
-    before = set(session.list_names(spark, dest))
-    to_copy = plan.where("copied").select("file_name")
-    rows = committed.join(to_copy, "file_name", "left_semi")
-    tagged = rows.select(F.col("file_name").alias("source_file"), *CLEAN_COLUMNS)
-    # Rows of one file stay together inside each output file, so the
-    # destination's source_file column is long runs of one value: cheap to scan
-    # for presence, with tight row-group statistics. A local sort, no shuffle.
-    tagged.sortWithinPartitions("source_file").write.mode("append").parquet(dest)
-    added = set(session.list_names(spark, dest)) - before
-    return [f"{dest.rstrip('/')}/{name}" for name in sorted(added) if name.endswith(".parquet")]
-
-
-def verify_copies(spark: SparkSession, plan: DataFrame, written_files: list[str]) -> None:
-    """Raise when a copied file's rows in the new data files differ from its count.
-
-    Reads only the files this run wrote, so the check costs the size of the
-    copy, not of the whole destination.
+
+def copy_files(committed: DataFrame, plan: DataFrame, dest: str) -> DataFrame:
+    """Copy the planned files in one run; returns the plan with ``written``, the rows found in the copy.
+
+    Only the run's own folder is read back, and only complete files enter the manifest.
     """
-    copied = plan.where("copied").select("file_name", "source_rows")
-    if written_files:
-        written = (
-            spark.read.parquet(*written_files)
-            .groupBy(F.col("source_file").alias("file_name"))
-            .agg(F.count(F.lit(1)).alias("written"))
-        )
-    else:
-        written = session.empty_frame(spark, "file_name string, written bigint")
-    bad = copied.join(written, "file_name", "full").where(
-        F.coalesce(F.col("written"), F.lit(0)) != F.coalesce(F.col("source_rows"), F.lit(0))
-    )
-    if bad.limit(1).count() > 0:
-        raise CopyMismatchError("the copy lost or repeated rows of some files; see the destination's new files")
+    spark, dest = committed.sparkSession, dest.rstrip("/")
+    if plan.where("copied").isEmpty():
+        return plan.withColumn("written", F.lit(0).cast("long"))
+    run = uuid.uuid4().hex
+    folder = f"{dest}/rows/run={run}"
+    # Rows of one file stay together, for tight row-group statistics. A local sort, no shuffle.
+    rows_to_copy(committed, plan).sortWithinPartitions("source_file").write.mode("errorifexists").parquet(folder)
+    written = spark.read.parquet(folder).groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("written"))
+    result = _frozen(plan.join(written, "file_name", "left").withColumn("written", F.coalesce("written", F.lit(0))))
+    done = result.where("copied and written = source_rows").select(
+        F.col("file_name").alias("object_name"), F.col("written").alias("row_count"), F.lit(run).alias("run"),
+        F.current_timestamp().alias("published_at"))
+    done.coalesce(1).write.mode("errorifexists").parquet(f"{dest}/objects/{run}")
+    return result
+
+
+def _require_complete(result: DataFrame) -> None:
+    if not result.where("copied and written != source_rows").isEmpty():
+        raise CopyMismatchError("the copy lost or repeated rows of some files; they do not count as published")
 
 
 def _frozen(df: DataFrame) -> DataFrame:
@@ -113,8 +126,7 @@ def publish_table(
     """
     check_destination(spark, dest)
     plan = _frozen(copy_plan(committed, present_objects(spark, dest, listing)))
-    if plan.where("copied").limit(1).count() > 0:
-        verify_copies(spark, plan, copy_files(committed, plan, dest))
+    _require_complete(copy_files(committed, plan, dest))
     return plan.select(
         "file_name",
         F.when(F.col("copied"), F.col("source_rows")).otherwise(F.lit(0)).cast("long").alias("rows_copied"),
@@ -122,10 +134,10 @@ def publish_table(
     )
 
 
-def archive_report(plan: DataFrame) -> DataFrame:
+def archive_report(result: DataFrame) -> DataFrame:
     """Per file: source and destination counts before and after, and a match flag."""
-    dest_rows = F.when(F.col("copied"), F.col("source_rows")).otherwise(F.col("rows_before"))
-    return plan.select(
+    dest_rows = F.when(F.col("copied"), F.col("written")).otherwise(F.col("rows_before"))
+    return result.select(
         "file_name",
         F.col("source_rows").cast("long"),
         F.coalesce(F.col("rows_before"), F.lit(0)).cast("long").alias("rows_before"),
@@ -144,10 +156,10 @@ def resume_offsets(offset_log: DataFrame) -> DataFrame:
 def assert_stopped(spark: SparkSession, table: str, checkpoint: str | None) -> None:
     """Refuse to archive a table a query of this session still writes, or whose
     checkpoint holds a planned batch that never committed."""
-    for q in spark.streams.active:
+    for q in spark.streams.active if table else ():
         progress = q.lastProgress
-        sink = str(progress["sink"]["description"]) if progress else ""
-        if table and table.rstrip("/") in sink:
+        # A query without a report yet may write anywhere, this table included.
+        if progress is None or table.rstrip("/") in str(progress["sink"]["description"]):
             raise RuntimeError(f"stop query {q.name or q.id} before archiving {table}")
     if checkpoint:
         offsets = {n for n in session.list_names(spark, f"{checkpoint}/offsets") if n.isdigit()}
@@ -170,35 +182,36 @@ def archive_table(
 ) -> DataFrame:
     """Move the committed table to the bucket: publish, verify, then purge.
 
-    Missing files are published; existing objects are never rewritten, even
-    short ones. The report (and, given the offset log, the offsets the next
-    ingest starts from) is written to ``report_dir`` first; it must be a new
-    folder, since nothing already there is replaced. With ``purge``,
-    a mismatch raises and deletes nothing; when every file matches, the
-    ``source_files``, the commit log of ``source_table`` and the ``checkpoint``
-    are deleted together, after checking that no query of this session still
-    writes the table and the checkpoint has no unfinished batch. Only paths
-    this process created can be deleted.
+    Files that are missing, or whose object has another row count, are
+    published whole; complete objects are not rewritten. The report (and,
+    given the offset log, the offsets the next ingest starts from) is written
+    to ``report_dir`` first; it must be a new folder, since nothing already
+    there is replaced. A failed copy then raises and deletes nothing. With
+    ``purge``, when every file matches, the ``source_files``, the commit log of
+    ``source_table`` and the ``checkpoint`` are deleted together; it is an
+    error if there is nothing to delete. The writer must have stopped: no query
+    of this session writes ``source_table``, and ``checkpoint`` has no
+    unfinished batch. Only paths this process created can be deleted.
     """
-    if purge:
-        assert_stopped(spark, source_table or "", checkpoint)
+    assert_stopped(spark, source_table or "", checkpoint)
     check_destination(spark, dest)
-    plan = _frozen(copy_plan(committed, present_objects(spark, dest, listing)))
-    if plan.where("copied").limit(1).count() > 0:
-        verify_copies(spark, plan, copy_files(committed, plan, dest))
-    report = archive_report(plan)
-    if report_dir:
-        report.write.mode("errorifexists").parquet(f"{report_dir}/report")
-        if offset_log is not None:
-            resume_offsets(offset_log).write.mode("errorifexists").parquet(f"{report_dir}/restart_offsets")
+    doomed = []
     if purge:
-        if report.where(~F.col("matched")).limit(1).count() > 0:
-            raise CopyMismatchError("some files do not match the bucket; nothing was deleted")
         sink_log = f"{source_table.rstrip('/')}/{SINK_LOG_DIR}" if source_table else None
         doomed = [*(source_files or []), *(p for p in (sink_log, checkpoint) if p and session.exists(spark, p))]
         foreign = [p for p in doomed if not session.created_here(p)]
         if foreign:
             raise PermissionError(f"refusing to purge paths this job did not create: {foreign[:3]}")
-        for path in doomed:
-            session.delete_created(spark, path)
+        if not doomed:
+            raise ValueError("nothing to purge: name the source files, the table or the checkpoint")
+    plan = _frozen(copy_plan(committed, present_objects(spark, dest, listing), complete=True))
+    result = copy_files(committed, plan, dest)
+    report = archive_report(result)
+    if report_dir:
+        report.write.mode("errorifexists").parquet(f"{report_dir}/report")
+        if offset_log is not None:
+            resume_offsets(offset_log).write.mode("errorifexists").parquet(f"{report_dir}/restart_offsets")
+    _require_complete(result)
+    for path in doomed:
+        session.delete_created(spark, path)
     return report

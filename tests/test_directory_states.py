@@ -56,6 +56,7 @@ def test_uncommitted_file_is_seen_only_by_the_listing_reader(spark, tmp_path):
 def test_listing_reader_skips_subdirectories_and_other_files(spark, tmp_path):
     d = tmp_path / "d"
     landed_rows(spark, 4).coalesce(1).write.parquet(str(d / "sub"))
+    landed_rows(spark, 4).coalesce(1).write.parquet(str(d / "folder.parquet"))
     landed_rows(spark, 2).coalesce(1).write.parquet(str(tmp_path / "top"))
     top = [f for f in os.listdir(tmp_path / "top") if f.endswith(".parquet")][0]
     os.rename(tmp_path / "top" / top, d / "a.parquet")
@@ -110,8 +111,8 @@ def test_publish_twice_copies_once(spark):
     assert {k: v.rows_copied for k, v in first.items()} == {"f0.parquet": 3, "f1.parquet": 2}
     second = publish.publish_table(spark, rows, dest).collect()
     assert all(r.rows_copied == 0 and r.already_present for r in second)
-    assert spark.read.parquet(dest).count() == 5
-    assert spark.read.parquet(dest).columns == ["source_file", *CLEAN_COLUMNS]
+    assert publish.published_rows(spark, dest).count() == 5
+    assert publish.published_rows(spark, dest).columns == ["source_file", *CLEAN_COLUMNS]
 
 
 def test_listed_objects_are_never_rewritten(spark):
@@ -119,7 +120,7 @@ def test_listed_objects_are_never_rewritten(spark):
     listing = spark.createDataFrame([("f0.parquet", 1)], "object_name string, row_count bigint")
     report = {r.file_name: r for r in publish.publish_table(spark, committed(spark, [3, 2]), dest, listing).collect()}
     assert report["f0.parquet"].already_present and report["f0.parquet"].rows_copied == 0
-    assert spark.read.parquet(dest).count() == 2
+    assert publish.published_rows(spark, dest).count() == 2
 
 
 def test_destination_with_stream_log_is_refused(spark, tmp_path):
@@ -130,16 +131,39 @@ def test_destination_with_stream_log_is_refused(spark, tmp_path):
         publish.publish_table(spark, committed(spark, [1]), table)
 
 
-def test_archive_mismatch_raises_and_deletes_nothing(spark):
+def test_archive_mismatch_raises_and_deletes_nothing(spark, monkeypatch):
     folder = session.new_folder(spark, "test-archive")
-    source = f"{folder}/landing"
+    source, dest = f"{folder}/landing", f"{folder}/bucket"
     committed(spark, [3, 2]).write.parquet(source)
-    listing = spark.createDataFrame([("f0.parquet", 1)], "object_name string, row_count bigint")
+    rows_to_copy = publish.rows_to_copy
+    monkeypatch.setattr(publish, "rows_to_copy", lambda *args: rows_to_copy(*args).where("id_transaction != 'tx-1'"))
     with pytest.raises(publish.CopyMismatchError):
-        publish.archive_table(
-            spark, spark.read.parquet(source), f"{folder}/bucket", listing, purge=True, source_files=[source]
-        )
+        publish.archive_table(spark, spark.read.parquet(source), dest, report_dir=f"{folder}/report", purge=True,
+                              source_files=[source])
     assert spark.read.parquet(source).count() == 5
+    report = {r.file_name: (r.source_rows, r.dest_rows, r.matched) for r in spark.read.parquet(f"{folder}/report/report").collect()}
+    assert report == {"f0.parquet": (3, 2, False), "f1.parquet": (2, 2, True)}
+
+    # The next run completes the file that was copied in part, and leaves the complete one alone.
+    monkeypatch.undo()
+    again = {r.file_name: r.rows_copied for r in publish.publish_table(spark, spark.read.parquet(source), dest).collect()}
+    assert again == {"f0.parquet": 3, "f1.parquet": 0}
+    assert publish.published_rows(spark, dest).count() == 5
+
+
+def test_archive_replaces_incomplete_objects(spark):
+    dest = session.new_folder(spark, "test-archive-short") + "/bucket"
+    publish.publish_table(spark, committed(spark, [1, 2]), dest)
+    report = {r.file_name: tuple(r)[1:] for r in publish.archive_table(spark, committed(spark, [3, 2]), dest).collect()}
+    assert report == {"f0.parquet": (3, 1, True, 3, True), "f1.parquet": (2, 2, False, 2, True)}
+    assert sorted(r.id_transaction for r in publish.published_rows(spark, dest).collect()) == [
+        "tx-0", "tx-1", "tx-100", "tx-101", "tx-2"]
+
+
+def test_purge_without_anything_to_purge_raises(spark):
+    dest = session.new_folder(spark, "test-archive-nothing") + "/bucket"
+    with pytest.raises(ValueError):
+        publish.archive_table(spark, committed(spark, [1]), dest, purge=True)
 
 
 def test_archive_purges_only_when_all_match(spark):
@@ -153,7 +177,7 @@ def test_archive_purges_only_when_all_match(spark):
     )
     assert all(r.matched for r in report.collect())
     assert not session.exists(spark, source) and not session.exists(spark, checkpoint)
-    assert spark.read.parquet(f"{folder}/bucket").count() == 5
+    assert publish.published_rows(spark, f"{folder}/bucket").count() == 5
 
 
 def test_purge_refuses_paths_it_did_not_create(spark, tmp_path):
@@ -214,7 +238,7 @@ def test_publish_from_a_landing_directory_ships_committed_files_only(spark, tmp_
     report = publish.publish_table(spark, landed_directory(spark, table), dest).collect()
     assert sum(r.rows_copied for r in report) == 6
     assert "part-uncommitted.parquet" not in {r.file_name for r in report}
-    shipped = spark.read.parquet(dest)
+    shipped = publish.published_rows(spark, dest)
     assert shipped.count() == 6
     assert {r.source_file for r in shipped.select("source_file").distinct().collect()} == {r.file_name for r in report}
 
