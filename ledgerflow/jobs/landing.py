@@ -60,3 +60,11 @@ def archive_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mirror_file_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files the live mirror must copy, from the landing directory's events."""
     return plan.mirror_list(_table(spark, tables_dir, "dir_events"))
+
+
+def mirror_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mirrored file, the time from its creation to its first complete upload."""
+    session.use_utc(spark)
+    return plan.mirror_lag(
+        load_table(spark, tables_dir, "dir_events"), landed_any_layout(spark, tables_dir),
+        load_table(spark, tables_dir, "mirror_uploads"))

@@ -50,3 +50,16 @@ SELECT file_name, timezone('UTC', min(event_time)) AS first_seen, count(*)::BIGI
 WHERE length(file_name) > 0 AND NOT contains(file_name, '/') AND NOT starts_with(file_name, '.')
   AND ends_with(file_name, '.parquet')
 GROUP BY file_name"""
+
+MIRROR_LAG_SQL = f"""WITH files AS ({MIRROR_FILE_LIST_SQL}),
+counts AS (
+  SELECT file_name, count(*)::BIGINT AS source_rows
+  FROM (SELECT file_name FROM landed_rows UNION ALL SELECT file_name FROM landed_rows_legacy) GROUP BY file_name
+),
+whole AS (
+  SELECT c.file_name, timezone('UTC', min(u.event_time)) AS matched_at
+  FROM counts c JOIN mirror_uploads u ON u.object_name = c.file_name AND u.row_count = c.source_rows GROUP BY c.file_name
+)
+SELECT f.file_name, f.first_seen AS created_at, c.source_rows, w.matched_at,
+  (epoch_us(w.matched_at) - epoch_us(f.first_seen)) / 1e6 AS lag_seconds
+FROM files f JOIN counts c USING (file_name) LEFT JOIN whole w USING (file_name)"""

@@ -9,7 +9,6 @@ a batch table or a stream alike.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,15 +107,10 @@ def write_clean_and_quarantine(
 ) -> None:
     """Clean the messages into ``table`` and every dropped one into ``quarantine``.
 
-    Messages are parsed once: the parsed rows are persisted (memory, then
-    disk; lost blocks are recomputed) and both outputs are written from them.
+    Each output is one pass over the messages, so nothing is held between them.
     Both paths must be new, so a rerun after a failure refuses to write
     instead of adding the same rows twice; the streaming form,
     ``run_ingest_with_quarantine``, appends exactly once through checkpoints.
     """
-    parsed = parsed_flat(envelope, keep=("partition", "offset", "value")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        transform(parsed, rules).where(kept(rules)).select(*CLEAN_COLUMNS).write.mode("errorifexists").parquet(table)
-        rejections(parsed, rules).write.mode("errorifexists").parquet(quarantine)
-    finally:
-        parsed.unpersist()
+    clean_transactions(envelope, rules).write.mode("errorifexists").parquet(table)
+    rejected_messages(envelope, rules).write.mode("errorifexists").parquet(quarantine)

@@ -88,6 +88,22 @@ def new_file_names(events: DataFrame, landing_dir: str = LANDING_DIR) -> DataFra
     return named.where(F.col("file_name").isNotNull())
 
 
+def mirror_lag(events: DataFrame, landed: DataFrame, uploads: DataFrame, landing_dir: str = LANDING_DIR) -> DataFrame:
+    """How long each mirrored file took to arrive whole in the bucket.
+
+    The lag runs from the file's first event to the first upload with all of
+    its rows; it is null while the file waits, and negative where the clocks
+    differ by more. Files without landed rows are left out.
+    """
+    files = mirror_list(events, landing_dir).select("file_name", F.col("first_seen").alias("created_at")).join(
+        rows_per_file(landed).withColumnRenamed("row_count", "source_rows"), "file_name")
+    first = uploads.groupBy(F.col("object_name").alias("file_name"), F.col("row_count").cast("long").alias("source_rows")).agg(
+        F.min("event_time").alias("matched_at"))
+    lag = (F.unix_micros("matched_at") - F.unix_micros("created_at")) / F.lit(1e6)
+    return files.join(first, ["file_name", "source_rows"], "left").select(
+        "file_name", "created_at", "source_rows", "matched_at", lag.alias("lag_seconds"))
+
+
 def mirror_list(events: DataFrame, landing_dir: str = LANDING_DIR) -> DataFrame:
     """Files the live mirror must copy: first sighting and number of events."""
     return new_file_names(events, landing_dir).groupBy("file_name").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow import session
 from ledgerflow.functions.codec import value_text
 from ledgerflow.functions.timestamps import to_timestamp_strict
 from ledgerflow.schema import CLEAN_COLUMNS, LANDED
@@ -19,22 +20,25 @@ def duplicate_transactions(committed: DataFrame) -> DataFrame:
     does not deduplicate. Per repeated id: ``copies`` (rows), ``files`` it
     appears in, and ``versions``, its distinct row contents, so exact copies
     (one version) stand apart from conflicting ones. Null ids are not
-    transactions and are left out. Rows are first reduced to one row per
-    (id, content, file) with a map-side combine, so a hot id costs one row
-    per distinct content and file, never one per copy.
+    transactions and are left out. Ids are counted first and the repeated ones
+    written down, so that Spark knows their size and can broadcast them; only
+    their rows are then compared, reduced map-side to one row per
+    (id, content, file).
     """
+    spark, ids = committed.sparkSession, f"{session.new_folder(committed.sparkSession, 'repeated-ids')}/ids"
+    named = committed.where(F.col("id_transaction").isNotNull())
+    named.groupBy("id_transaction").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id_transaction").write.parquet(ids)
     content = F.struct(*[F.col(c) for c in CLEAN_COLUMNS if c != "id_transaction"])
     per_version = (
-        committed.where(F.col("id_transaction").isNotNull())
+        named.join(spark.read.parquet(ids), "id_transaction", "left_semi")
         .groupBy("id_transaction", content.alias("content"), "file_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_id = per_version.groupBy("id_transaction").agg(
+    return per_version.groupBy("id_transaction").agg(
         F.sum("n").cast("long").alias("copies"),
         F.count_distinct("file_name").cast("long").alias("files"),
         F.count_distinct("content").cast("long").alias("versions"),
     )
-    return per_id.where(F.col("copies") > 1)
 
 
 def message_lag(messages: DataFrame, zone: str = "Europe/Paris") -> DataFrame:
@@ -72,7 +76,7 @@ def latest_transactions(landed: DataFrame, sink_log: DataFrame) -> DataFrame:
     latest committed batch wins; ties go to the greatest file name, then to
     the greatest row compared column by column in table order, nulls lowest.
 
-    ``max_by`` keeps one candidate per id in each task before the shuffle, so
+    ``max`` keeps one candidate per id in each task before the shuffle, so
     an id repeated across a third of the table still costs one row per task,
     unlike a window that would gather all its copies in one task. Rows
     without an id are not transactions that can repeat and are kept as they
@@ -82,10 +86,7 @@ def latest_transactions(landed: DataFrame, sink_log: DataFrame) -> DataFrame:
     tagged = landed.join(sink_log.select("file_name", "batch_id"), "file_name", "inner")
     keyed = tagged.where(F.col("id_transaction").isNotNull())
     latest = keyed.groupBy("id_transaction").agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in columns]),
-            F.struct("batch_id", "file_name", *[F.col(c) for c in columns if c not in ("file_name", "id_transaction")]),
-        ).alias("row")
+        F.max(F.struct("batch_id", "file_name", *[c for c in columns if c not in ("file_name", "id_transaction")])).alias("row")
     )
     unkeyed = tagged.where(F.col("id_transaction").isNull()).select(*columns)
-    return latest.select("row.*").unionByName(unkeyed)
+    return latest.select("id_transaction", "row.*").select(*columns).unionByName(unkeyed)

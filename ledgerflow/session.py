@@ -74,6 +74,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme and host."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

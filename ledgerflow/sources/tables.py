@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException, PySparkException
@@ -47,6 +47,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def without_host(file: Column) -> Column:
+    """A file's path from the root of its file system, however its scheme and host are written."""
+    return F.regexp_replace(file, "^[^/:]+:(//[^/]*)?", "")
+
+
 def read_files(spark: SparkSession, path: str, schema: T.StructType, pattern: str = "*.parquet") -> DataFrame:
     """Read every top-level ``*.parquet`` file of a directory, committed or not.
 
@@ -56,8 +61,11 @@ def read_files(spark: SparkSession, path: str, schema: T.StructType, pattern: st
     files of both layouts read in one scan. No matching file gives an empty
     frame instead of an error.
     """
+    # The glob also matches folders with such a name; their files lie one level deeper.
+    depth = session.uri_path(spark, path).rstrip("/").count("/") + 1
     try:
-        return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{pattern}")
+        files = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{pattern}")
+        return files.where(F.regexp_count(without_host(F.col("_metadata.file_path")), F.lit("/")) == depth)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return session.empty_frame(spark, schema)

@@ -8,15 +8,14 @@ same downstream code runs offline.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import session
 from ledgerflow.schema import DEFAULT_TOPIC, ENVELOPE
+from ledgerflow.sources.tables import without_host
 
-_START_MARK = "ledgerflow-start-millis"
+_START_FILES = "ledgerflow-files-at-start"
 
 
 def kafka_options(servers: str, topic: str, starting_offsets: str = "latest", **extra: str) -> dict[str, str]:
@@ -26,14 +25,12 @@ def kafka_options(servers: str, topic: str, starting_offsets: str = "latest", **
     return opts
 
 
-def _start_millis(spark: SparkSession, checkpoint: str) -> int:
-    """The instant a 'latest' file stream started, kept in its checkpoint."""
-    mark = f"{checkpoint.rstrip('/')}/{_START_MARK}"
-    text = session.read_text(spark, mark)
-    if text is None:
-        text = str(int(time.time() * 1000))
-        session.write_text(spark, mark, text)
-    return int(text)
+def _files_at_start(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """The files that a 'latest' stream found at its first start, kept in its checkpoint."""
+    mark = f"{checkpoint.rstrip('/')}/{_START_FILES}"
+    if not session.exists(spark, mark):
+        session.write_text(spark, mark, "\n".join(spark.read.schema(ENVELOPE).parquet(path).inputFiles()))
+    return spark.read.text(mark).select(without_host(F.col("value")).alias("file"))
 
 
 def read_topic(
@@ -51,8 +48,8 @@ def read_topic(
 
     Offline (``path`` instead of ``servers``), ``'earliest'`` replays every
     envelope file; ``'latest'`` delivers only files that appear after the
-    first start, an instant kept in ``checkpoint`` so a restart resumes where
-    the query stopped. Only messages of ``topic`` are delivered.
+    first start, whatever their times: the names present at that start are kept
+    in ``checkpoint``, so a restart resumes where the query stopped. Only messages of ``topic`` are delivered.
 
     ``min_partitions`` sets how many tasks share each micro-batch: Kafka's
     ``minPartitions`` splits busy topic partitions; offline, the batch is
@@ -74,8 +71,8 @@ def read_topic(
     if starting_offsets == "latest":
         if checkpoint is None:
             raise ValueError("a 'latest' file stream needs its checkpoint to remember the start")
-        since = _start_millis(spark, checkpoint)
-        stream = stream.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(since)))
+        old = _files_at_start(spark, path, checkpoint)
+        stream = stream.withColumn("file", without_host(F.col("_metadata.file_path"))).join(old, "file", "left_anti")
     elif starting_offsets != "earliest":
         raise ValueError("offline topics start at 'earliest' or 'latest'")
     stream = stream.where(F.col("topic") == F.lit(topic)).select(*ENVELOPE.fieldNames())
@@ -85,7 +82,7 @@ def read_topic(
 def read_topic_table(
     spark: SparkSession, path: str, servers: str | None = None, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """The topic as a bounded table: a batch Kafka read or the envelope files."""
+    """The messages of ``topic`` as a bounded table: a batch Kafka read or the envelope files."""
     if servers:
         return (
             spark.read.format("kafka")
@@ -93,4 +90,4 @@ def read_topic_table(
             .option("endingOffsets", "latest")
             .load()
         )
-    return spark.read.schema(ENVELOPE).parquet(path)
+    return spark.read.schema(ENVELOPE).parquet(path).where(F.col("topic") == F.lit(topic))

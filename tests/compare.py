@@ -19,6 +19,7 @@ TABLES = (
     "sink_log",
     "bucket_objects",
     "dir_events",
+    "mirror_uploads",
     "events",
 )
 

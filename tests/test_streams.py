@@ -45,9 +45,11 @@ def test_earliest_replays_and_restart_continues(spark, tmp_path):
 def test_latest_skips_what_exists_at_first_start(spark, tmp_path):
     src, out, cp = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "cp")
     envelope_rows(spark, 0, 5).coalesce(1).write.parquet(src)
+    started = time.time()
     assert consume(spark, src, out, cp, "latest").count() == 0
-    time.sleep(1.1)
     envelope_rows(spark, 5, 3).coalesce(1).write.mode("append").parquet(src)
+    for name in os.listdir(src):  # times do not matter: a file may be written before the start and moved in later
+        os.utime(os.path.join(src, name), (started - 3600, started - 3600))
     got = sorted(r.offset for r in consume(spark, src, out, cp, "latest").collect())
     assert got == [5, 6, 7]
 
@@ -247,6 +249,7 @@ def test_topic_as_a_table_reads_every_envelope_file(spark, tmp_path):
     src = str(tmp_path / "topic")
     envelope_rows(spark, 0, 4).coalesce(1).write.parquet(src)
     envelope_rows(spark, 4, 3, partition=1).coalesce(1).write.mode("append").parquet(src)
+    envelope_rows(spark, 9, 2).withColumn("topic", F.lit("autre")).write.mode("append").parquet(src)
     table = read_topic_table(spark, src)
     assert table.columns == ENVELOPE.fieldNames()
     assert sorted((r.partition, r.offset) for r in table.collect()) == [(0, i) for i in range(4)] + [(1, i) for i in range(4, 7)]
