@@ -143,20 +143,25 @@ def detect(text: str | None, rules: list[Rule] = RULES) -> tuple[list[tuple[str,
     for number, rule in enumerate(rules):
         if rule.keyword not in present:
             continue
-        at = 0
+        at = counted = 0
+        first = -1
         while match := rule.pattern.search(line, at):
-            first = line.count(b" ", 0, match.start()) - 1
+            first += line.count(b" ", counted, match.start())
+            counted = match.start()
             last = first + match.group().count(b" ")
             if number < N_BASE:
                 base.append((rule.label, first))
             candidates.append((-rule.priority, first - last, first, rule.label, rule.confidence))
-            at = match.start() + 1  # the next place of the phrase may overlap this one
+            at = counted + 1  # the next place of the phrase may overlap this one
     accepted: list[Detection] = []
+    over: dict[int, list[Detection]] = {}  # the accepted detections over each word
     for _, size, first, label, confidence in sorted(candidates):
         last = first - size
-        if not any(d.first <= first and last <= d.last or d.label == label and d.first <= last and first <= d.last
-                   for d in accepted):
+        span = range(first, last + 1)
+        if not any(last <= d.last for d in over.get(first, ())) and not any(d.label == label for w in span for d in over.get(w, ())):
             accepted.append(Detection(label, first, last, confidence))
+            for word in span:
+                over.setdefault(word, []).append(accepted[-1])
     return sorted(base, key=lambda b: b[1]), sorted(accepted, key=lambda d: d.first)
 
 

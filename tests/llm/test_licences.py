@@ -44,3 +44,9 @@ def test_contained_detections_are_dropped():
 
 def test_empty_table(documents):
     assert licences.scan_licences(documents([])).count() == 0
+
+
+def test_a_long_text_full_of_references_takes_time_in_proportion():
+    base, detections = licences.detect("This part is under the MIT License. " * 20_000)
+    assert [first for _, first in base] == list(range(3, 7 * 20_000, 7))
+    assert {(d.label, d.last - d.first) for d in detections} == {("mit", 3)} and len(detections) == 20_000
