@@ -29,12 +29,12 @@ def restart_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the catch-up batch into a new table with its own logs; return the
+    """Run the catch-up batch into a new table with its own log; return the
     clean rows it committed."""
     messages, offset_log = _inputs(spark, tables_dir)
     folder = session.new_folder(spark, "resume")
-    table, sink_log = f"{folder}/table", f"{folder}/sink_log"
-    batch_id = resume.resume_ingest(spark, messages, offset_log, table, f"{folder}/offset_log", sink_log)
+    table, log = f"{folder}/table", f"{folder}/offset_log"
+    batch_id = resume.resume_ingest(spark, messages, offset_log, table, log)
     if batch_id is None:
         return session.empty_frame(spark, CLEAN)
-    return resume.committed_table(spark, table, sink_log, batch_id)
+    return resume.committed_table(spark, table, log, batch_id)

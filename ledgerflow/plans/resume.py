@@ -1,65 +1,56 @@
 """Catching up after a stop: one new batch over the messages no committed batch covered.
 
-The batch follows the protocol of a streaming file sink, on tables:
-
-1. plan: append the batch's offset ranges to the offset log, uncommitted;
-2. write: append the batch's clean rows to the table;
-3. commit the data: append the new files to the table's commit log (the sink
-   log) under the batch id; readers that follow the sink log see them now;
-4. commit the offsets: append the ranges again, committed.
-
-A rerun after a failure at any step reuses the planned batch and its ranges;
-if the sink log already lists the batch, the rows are not written again. So
-every pending message lands in the table exactly once for readers that follow
-the sink log, and files a failed attempt left behind stay invisible.
+Each attempt writes its rows to a folder of its own. One log row for each topic
+partition then commits the batch, naming that folder and the offsets it holds.
+Readers take the folders that the log names, so what a failed attempt left
+behind stays invisible, and a rerun simply starts anew.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import session
-from ledgerflow.operators.offsets import committed_ranges, covered, uncovered
+from ledgerflow.operators.offsets import committed_ranges, uncovered
 from ledgerflow.plans.clean import clean_transactions
-from ledgerflow.schema import DEFAULT_RULES, OFFSET_LOG, SINK_LOG, Rules
+from ledgerflow.schema import CLEAN_COLUMNS, DEFAULT_RULES, OFFSET_LOG, Rules
 
-
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    if session.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return session.empty_frame(spark, schema)
+#: The log of this job: offsets as in the checkpoint's log, and the folder with the batch's rows.
+BATCH_LOG = T.StructType([*OFFSET_LOG.fields, T.StructField("run", T.StringType())])
 
 
-def _planned_batch(log: DataFrame) -> int | None:
-    """The newest batch id that is planned but not committed, if any."""
-    state = log.groupBy("batch_id").agg(F.max(F.col("committed").cast("int")).alias("done"))
-    row = state.where(F.col("done") == 0).agg(F.max("batch_id")).first()
-    return None if row[0] is None else int(row[0])
+def batch_log(spark: SparkSession, path: str) -> DataFrame:
+    """The batches committed so far; none if there is no log yet."""
+    if session.exists(spark, path):
+        return spark.read.schema(BATCH_LOG).parquet(path)
+    return session.empty_frame(spark, BATCH_LOG)
 
 
-def plan_batch(pending: DataFrame, batch_id: int, logged_at: dt.datetime) -> DataFrame:
-    """Offset-log rows of one batch reading every pending message.
+def offset_spans(pending: DataFrame) -> DataFrame:
+    """Per topic partition, the smallest and one past the largest pending offset.
 
-    Per topic partition the batch spans the smallest to one past the largest
-    pending offset; offsets inside that span that an older batch committed
-    are skipped when the batch runs, so the span may safely cover them.
+    Offsets within a span that an older batch committed are skipped when the
+    batch runs, so the span may safely cover them.
     """
     spans = pending.groupBy("topic", "partition").agg(
         F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset")
     )
-    return spans.select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        "topic",
-        "partition",
-        F.col("start_offset").cast("long"),
-        F.col("end_offset").cast("long"),
-        F.lit(False).alias("committed"),
-        F.lit(logged_at).cast("timestamp").alias("logged_at"),
-    )
+    # Written down, the spans stay the same when messages arrive meanwhile, and Spark knows how few they are.
+    path = f"{session.new_folder(pending.sparkSession, 'pending-offsets')}/spans"
+    spans.write.parquet(path)
+    return pending.sparkSession.read.schema(spans.schema).parquet(path)
+
+
+def commit_batch(spans: DataFrame, batch_id: int, run: str, log_path: str) -> None:
+    """Append the batch to the log, which makes its rows visible and its offsets done."""
+    spans.select(
+        F.lit(batch_id).cast("long").alias("batch_id"), "topic", "partition", "start_offset", "end_offset",
+        F.lit(True).alias("committed"), F.current_timestamp().alias("logged_at"), F.lit(run).alias("run"),
+    ).coalesce(1).write.mode("append").parquet(log_path)
 
 
 def resume_ingest(
@@ -67,79 +58,33 @@ def resume_ingest(
     messages: DataFrame,
     offset_log: DataFrame,
     table_path: str,
-    new_log_path: str,
-    sink_log_path: str,
+    log_path: str,
     rules: Rules = DEFAULT_RULES,
 ) -> int | None:
-    """Run (or finish) one catch-up batch; returns its id, or None if nothing waits.
+    """Run one catch-up batch; returns its id, or None if nothing waits.
 
     ``offset_log`` is the checkpoint's existing log; this job appends to the log
-    at ``new_log_path`` and the sink log at ``sink_log_path`` (the full logs are
-    the unions). Offsets come from the checkpoint, never from the table.
+    at ``log_path`` (the full log is the union). Offsets come from the logs,
+    never from the table. Run one catch-up at a time.
     """
-    new_log = _read(spark, new_log_path, OFFSET_LOG)
-    log = offset_log.select(*OFFSET_LOG.fieldNames()).unionByName(new_log)
-    batch_id = _planned_batch(new_log) if session.exists(spark, new_log_path) else None
-    now = dt.datetime.now(dt.timezone.utc)
-    pending = None
-    if batch_id is None:
-        # A fresh batch reads exactly the pending messages: matched once, kept
-        # (memory, then disk) for the plan and the write.
-        pending = uncovered(messages, committed_ranges(log)).persist(StorageLevel.MEMORY_AND_DISK)
-        if pending.count() == 0:
-            pending.unpersist()
-            return None
-        last = log.agg(F.max("batch_id")).first()[0]
-        batch_id = 0 if last is None else int(last) + 1
-        plan_batch(pending, batch_id, now).write.mode("append").parquet(new_log_path)
-        new_log = _read(spark, new_log_path, OFFSET_LOG)
-
-    try:
-        ranges = new_log.where(F.col("batch_id") == batch_id).withColumn("committed", F.lit(True))
-        sink_log = _read(spark, sink_log_path, SINK_LOG)
-        logged = session.exists(spark, sink_log_path) and (
-            sink_log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-        )
-        if not logged:
-            if pending is None:
-                # A planned batch from a failed run: its ranges, minus what
-                # other batches committed meanwhile.
-                done_before = committed_ranges(log.where(F.col("batch_id") != batch_id))
-                pending = covered(uncovered(messages, done_before), committed_ranges(ranges))
-            files = write_rows(clean_transactions(pending, rules), table_path)
-            commit_files(spark, files, batch_id, sink_log_path)
-        ranges.withColumn("logged_at", F.lit(now).cast("timestamp")).write.mode("append").parquet(new_log_path)
-    finally:
-        if pending is not None:
-            pending.unpersist()
+    log = offset_log.select(*OFFSET_LOG.fieldNames()).unionByName(batch_log(spark, log_path).drop("run"))
+    pending = uncovered(messages, committed_ranges(log))
+    spans = offset_spans(pending)
+    if spans.isEmpty():
+        return None
+    last = log.agg(F.max("batch_id")).first()[0]
+    batch_id = 0 if last is None else int(last) + 1
+    run = f"batch-{batch_id}-{uuid.uuid4().hex}"
+    ends = spans.select("topic", "partition", "end_offset")
+    planned = pending.join(ends, ["topic", "partition"]).where("offset < end_offset")
+    clean_transactions(planned, rules).write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/run={run}")
+    commit_batch(spans, batch_id, run, log_path)
     return batch_id
 
 
-def write_rows(rows: DataFrame, table_path: str) -> list[tuple[str, int, int]]:
-    """Append rows to the table; returns the data files the write added."""
-    spark = rows.sparkSession
-    before = {name for name, _, _ in session.list_files(spark, table_path)}
-    rows.write.mode("append").parquet(table_path)
-    return [f for f in session.list_files(spark, table_path) if f[0] not in before and f[0].endswith(".parquet")]
-
-
-def commit_files(spark: SparkSession, files: list[tuple[str, int, int]], batch_id: int, sink_log_path: str) -> None:
-    """Append one batch's files to the sink log, making them visible."""
-    entries = [
-        (name, batch_id, size, dt.datetime.fromtimestamp(mtime / 1000, dt.timezone.utc), "add")
-        for name, size, mtime in files
-    ]
-    if not entries:
-        entries = [("", batch_id, 0, dt.datetime.now(dt.timezone.utc), "empty")]
-    session.small_frame(spark, entries, SINK_LOG).coalesce(1).write.mode("append").parquet(sink_log_path)
-
-
-def committed_table(spark: SparkSession, table_path: str, sink_log_path: str, batch_id: int | None = None) -> DataFrame:
-    """Rows of the table's files the sink log lists (for one batch if given)."""
-    entries = _read(spark, sink_log_path, SINK_LOG).where(F.col("action") == "add")
+def committed_table(spark: SparkSession, table_path: str, log_path: str, batch_id: int | None = None) -> DataFrame:
+    """Rows of the committed batches (of one batch if given)."""
+    log = batch_log(spark, log_path)
     if batch_id is not None:
-        entries = entries.where(F.col("batch_id") == batch_id)
-    rows = spark.read.parquet(table_path)
-    tagged = rows.withColumn("_file", F.col("_metadata.file_name"))
-    names = entries.select(F.col("file_name").alias("_file"))
-    return tagged.join(names, "_file", "left_semi").drop("_file")
+        log = log.where(F.col("batch_id") == batch_id)
+    return spark.read.parquet(table_path).join(log.select("run"), "run", "left_semi").select(*CLEAN_COLUMNS)

@@ -57,17 +57,6 @@ def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
 
 
-def small_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A DataFrame of a few driver-side rows (bookkeeping such as log entries),
-    built from literals so no Python worker is needed."""
-    if not rows:
-        return empty_frame(spark, schema)
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*structs)))
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,16 +82,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """``(name, size in bytes, modification time in ms)`` of the files directly under ``path``."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [
-        (s.getPath().getName(), int(s.getLen()), int(s.getModificationTime())) for s in fs.listStatus(p) if s.isFile()
-    ]
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)

@@ -177,38 +177,38 @@ def test_directory_mirror_backfills_then_copies_new_files(spark, tmp_path):
 
 
 def resume_paths(tmp_path):
-    return str(tmp_path / "table"), str(tmp_path / "log"), str(tmp_path / "sink_log")
+    return str(tmp_path / "table"), str(tmp_path / "log")
 
 
 def test_resume_commits_one_batch_then_has_nothing_left(spark, small_dir, tmp_path):
     messages = load_table(spark, small_dir, "topic_messages")
     log = load_table(spark, small_dir, "offset_log")
-    table, new_log, sink_log = resume_paths(tmp_path)
-    batch_id = resume.resume_ingest(spark, messages, log, table, new_log, sink_log)
+    table, new_log = resume_paths(tmp_path)
+    batch_id = resume.resume_ingest(spark, messages, log, table, new_log)
     assert batch_id == log.agg(F.max("batch_id")).first()[0] + 1
     expected = Counter(map(tuple, ckpt.resume_rows(messages, log).collect()))
-    assert Counter(map(tuple, resume.committed_table(spark, table, sink_log, batch_id).collect())) == expected
-    full_log = log.unionByName(spark.read.parquet(new_log))
+    assert Counter(map(tuple, resume.committed_table(spark, table, new_log, batch_id).collect())) == expected
+    full_log = log.unionByName(spark.read.parquet(new_log).drop("run"))
     assert ckpt.pending_messages(messages, full_log).count() == 0
-    assert resume.resume_ingest(spark, messages, log, table, new_log, sink_log) is None
+    assert resume.resume_ingest(spark, messages, log, table, new_log) is None
 
 
 def test_resume_after_a_crash_before_the_commit_writes_nothing_twice(spark, small_dir, tmp_path, monkeypatch):
     messages = load_table(spark, small_dir, "topic_messages")
     log = load_table(spark, small_dir, "offset_log")
-    table, new_log, sink_log = resume_paths(tmp_path)
-    real_commit = resume.commit_files
+    table, new_log = resume_paths(tmp_path)
+    real_commit = resume.commit_batch
 
     def crash(*args, **kwargs):
         raise RuntimeError("driver lost before the commit")
 
-    monkeypatch.setattr(resume, "commit_files", crash)
+    monkeypatch.setattr(resume, "commit_batch", crash)
     with pytest.raises(RuntimeError):
-        resume.resume_ingest(spark, messages, log, table, new_log, sink_log)
-    monkeypatch.setattr(resume, "commit_files", real_commit)
-    batch_id = resume.resume_ingest(spark, messages, log, table, new_log, sink_log)
+        resume.resume_ingest(spark, messages, log, table, new_log)
+    monkeypatch.setattr(resume, "commit_batch", real_commit)
+    batch_id = resume.resume_ingest(spark, messages, log, table, new_log)
     expected = Counter(map(tuple, ckpt.resume_rows(messages, log).collect()))
-    assert Counter(map(tuple, resume.committed_table(spark, table, sink_log).collect())) == expected
+    assert Counter(map(tuple, resume.committed_table(spark, table, new_log).collect())) == expected
     assert spark.read.parquet(table).count() == 2 * sum(expected.values())
     assert batch_id == log.agg(F.max("batch_id")).first()[0] + 1
 
