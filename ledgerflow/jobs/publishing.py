@@ -1,11 +1,17 @@
-"""Jobs that ship the committed landed table to the bucket."""
+"""Jobs that write the landed table elsewhere: to the bucket, as one compact table, and for analysts."""
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import session
+from ledgerflow.operators.tables import union_tables
 from ledgerflow.plans import publish as plan
+from ledgerflow.plans.compact import compact
+from ledgerflow.plans.share import without_personal_data
 from ledgerflow.sources.tables import committed_table, load_table
 
 
@@ -30,3 +36,27 @@ def archive_table(spark: SparkSession, tables_dir: str, dest: str | None = None)
         report_dir=f"{folder}/report",
         offset_log=load_table(spark, tables_dir, "offset_log"),
     )
+
+
+def compact_landed_table(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Rewrite the committed files and those of the older layout at ``dest`` (default: a new folder) as one table
+    of few large files for each month; return that table."""
+    session.use_utc(spark)
+    rows = union_tables(committed_table(spark, tables_dir), load_table(spark, tables_dir, "landed_rows_legacy"))
+    return compact(rows, dest or f"{session.new_folder(spark, 'compact')}/table")
+
+
+def share_without_personal_data(
+    spark: SparkSession, tables_dir: str, secret: str | None = None, dest: str | None = None
+) -> DataFrame:
+    """Write the committed table without personal data to ``dest`` (default: a new folder) and return the copy.
+
+    ``secret`` links a user's transactions across copies. It defaults to the
+    environment variable ``LEDGERFLOW_SHARE_SECRET``; without that, a random
+    one links them within this copy only.
+    """
+    session.use_utc(spark)
+    secret = secret or os.environ.get("LEDGERFLOW_SHARE_SECRET") or secrets.token_hex(32)
+    dest = dest or f"{session.new_folder(spark, 'share')}/table"
+    without_personal_data(committed_table(spark, tables_dir), secret).write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from ledgerflow.jobs.landing_sql import PARQUET_SCAN_SQL
+
 _PLAN = """WITH counts AS (
   SELECT file_name, count(*) AS source_rows FROM landed_rows
   WHERE file_name IN (SELECT file_name FROM sink_log) GROUP BY file_name
@@ -18,3 +20,12 @@ ARCHIVE_TABLE_SQL = f"""SELECT file_name, source_rows::BIGINT AS source_rows,
   coalesce(rows_before, 0)::BIGINT AS rows_before, rows_before IS DISTINCT FROM source_rows AS copied,
   source_rows::BIGINT AS dest_rows, true AS matched
 FROM ({_PLAN})"""
+
+COMPACT_LANDED_TABLE_SQL = f"""WITH t AS (
+  SELECT * EXCLUDE (file_name) FROM ({PARQUET_SCAN_SQL})
+  UNION ALL
+  SELECT id_transaction, type_transaction, montant::DOUBLE, devise, timezone('UTC', date), lieu, moyen_paiement, produit,
+    quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse, NULL::VARCHAR
+  FROM landed_rows_legacy
+)
+SELECT *, date_trunc('month', date)::DATE AS month FROM t"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow import session
 from ledgerflow.plans import quality as plan
 from ledgerflow.plans import totals
+from ledgerflow.plans.clean import clean_transactions
 from ledgerflow.sources.tables import committed_table, load_table, spread
 
 
@@ -34,3 +35,9 @@ def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.use_utc(spark)
     landed = load_table(spark, tables_dir, "landed_rows")
     return plan.latest_transactions(landed, load_table(spark, tables_dir, "sink_log"))
+
+
+def suspicious_amounts(spark: SparkSession, tables_dir: str, factor: float = 10.0) -> DataFrame:
+    """Cleaned transactions far above the usual amount of their currency."""
+    session.use_utc(spark)
+    return plan.suspicious_amounts(clean_transactions(spread(load_table(spark, tables_dir, "topic_messages"))), factor)

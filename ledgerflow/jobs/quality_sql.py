@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from ledgerflow.jobs.cleaning_sql import CLEAN_TRANSACTIONS_SQL
+
 DUPLICATE_TRANSACTIONS_SQL = """WITH c AS (
   SELECT * FROM landed_rows WHERE file_name IN (SELECT file_name FROM sink_log) AND id_transaction IS NOT NULL
 )
@@ -61,3 +63,8 @@ SELECT file_name, id_transaction, type_transaction, montant, devise, timezone('U
   moyen_paiement, produit, quantite, prix_unitaire, utilisateur_id_utilisateur, utilisateur_nom, utilisateur_adresse,
   utilisateur_email
 FROM c WHERE id_transaction IS NULL"""
+
+SUSPICIOUS_AMOUNTS_SQL = f"""WITH c AS ({CLEAN_TRANSACTIONS_SQL}),
+usual AS (SELECT devise, median(montant) AS usual_montant FROM c WHERE montant IS NOT NULL GROUP BY devise)
+SELECT id_transaction, utilisateur_id_utilisateur, date, c.devise, montant, usual_montant
+FROM c JOIN usual u ON c.devise IS NOT DISTINCT FROM u.devise WHERE montant > 10 * usual_montant"""

@@ -1,8 +1,8 @@
-"""Data-quality reports on the ingest: repeated transactions and late messages."""
+"""Data-quality reports on the ingest: repeated transactions, late messages and suspicious amounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import session
@@ -90,3 +90,42 @@ def latest_transactions(landed: DataFrame, sink_log: DataFrame) -> DataFrame:
     )
     unkeyed = tagged.where(F.col("id_transaction").isNull()).select(*columns)
     return latest.select("id_transaction", "row.*").select(*columns).unionByName(unkeyed)
+
+
+def usual_amounts(amounts: DataFrame) -> DataFrame:
+    """The exact median of ``montant`` per ``devise``; null is a currency of its own.
+
+    Equal amounts are counted first. A sketch then gives a narrow band around
+    each median, so only about one in 500 rows of a currency, as distinct
+    amounts, is sorted in one task, however common the currency is.
+    """
+    band = F.percentile_approx("montant", F.array(F.lit(0.499), F.lit(0.501)), 10_000)
+    bands = amounts.groupBy("devise").agg(band.alias("band"), F.count(F.lit(1)).alias("total"))
+    counts = amounts.groupBy("devise", "montant").agg(F.count(F.lit(1)).alias("n"))
+    placed = counts.alias("c").join(bands.alias("b"), F.col("c.devise").eqNullSafe(F.col("b.devise"))).select(
+        "c.devise", "montant", "n", "band", "total")
+    # All amounts below the band stand for one row; those above it do not matter.
+    low = F.greatest("montant", F.col("band")[0])
+    below = F.col("montant") < F.col("band")[0]
+    near = placed.where(F.col("montant") <= F.col("band")[1]).groupBy("devise", "total", low.alias("montant"), below.alias("below")).agg(
+        F.sum("n").alias("n"))
+    running = F.sum("n").over(Window.partitionBy("devise").orderBy("montant", F.desc("below")))
+    ranked = near.withColumn("through", running)
+    middle = [F.min(F.when(F.col("through") >= rank, F.col("montant")))
+              for rank in (F.floor((F.col("total") + 1) / 2), F.ceil((F.col("total") + 1) / 2))]
+    return ranked.groupBy("devise").agg(((middle[0] + middle[1]) / 2).alias("usual_montant"))
+
+
+def suspicious_amounts(clean: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Clean transactions whose amount is over ``factor`` times the median of their currency.
+
+    Rows without an amount take no part; repeated rows count each time.
+    """
+    columns = ["id_transaction", "utilisateur_id_utilisateur", "date", "devise", "montant"]
+    path = f"{session.new_folder(clean.sparkSession, 'amounts')}/amounts"
+    # Written once, as each message would otherwise be parsed three times.
+    clean.where(F.col("montant").isNotNull()).select(*columns).write.parquet(path)
+    amounts = clean.sparkSession.read.parquet(path)
+    usual = usual_amounts(amounts).withColumnRenamed("devise", "currency")
+    return amounts.join(usual, F.col("devise").eqNullSafe(F.col("currency"))).where(
+        F.col("montant") > F.lit(float(factor)) * F.col("usual_montant")).select(*columns, "usual_montant")
