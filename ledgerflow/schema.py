@@ -87,17 +87,6 @@ CLEAN_COLUMNS = tuple(CLEAN.fieldNames())
 # Rows of the landing directory tagged with the file that holds them.
 LANDED = T.StructType([T.StructField("file_name", T.StringType())] + CLEAN.fields)
 
-# The landing directory's commit log, one row per committed file.
-SINK_LOG = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("size", T.LongType()),
-        T.StructField("modification_time", T.TimestampType()),
-        T.StructField("action", T.StringType()),
-    ]
-)
-
 # The ingest checkpoint's offsets, one row per micro-batch and topic partition.
 OFFSET_LOG = T.StructType(
     [
