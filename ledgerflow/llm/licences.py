@@ -2,7 +2,7 @@
 
 Texts are read as words in lower case, so line breaks and punctuation do not
 matter. A rule is a regular expression over these words, and only runs where
-its keyword occurs. Detections are accepted by priority, then by length; one
+one of its keys occurs. Detections are accepted by priority, then by length; one
 that lies inside an accepted detection, or overlaps one of the same label, is
 dropped. Base phrases are always reported.
 
@@ -29,13 +29,14 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keyword, and the names by which a licence goes, as a regular expression over words.
+#: Label, keys, and the names by which a licence goes, as a regular expression over words. Each name contains one of
+#: the keys, which are divided by ``|``; a space in a key is the edge of a word, so ``gpl`` also stands for ``gplv3``.
 LICENCES = [
-    ("mit", "mit", r"mit|expat"),
+    ("mit", " mit | expat ", r"mit|expat"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e(?: version)? 1 1|apache 1 1"),
     ("apache-2", "apache", r"apache(?: software)? licen[sc]e(?: version)? 2(?: 0)?|apache 2(?: 0)?"),
-    ("gpl-2", "gpl", r"(?:gnu )?gpl ?v?(?:ersion )?2(?: 0)?(?: only| or later)?"),
-    ("gpl-3", "gpl", r"(?:gnu )?gpl ?v?(?:ersion )?3(?: 0)?(?: only| or later)?"),
+    ("gpl-2", " gpl", r"(?:gnu )?gpl ?v?(?:ersion )?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3", " gpl", r"(?:gnu )?gpl ?v?(?:ersion )?3(?: 0)?(?: only| or later)?"),
     ("gpl-2", "general", r"gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)? version 2"),
     ("gpl-3", "general", r"gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)? version 3"),
     ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?(?:ersion )?2 1(?: only| or later)?"),
@@ -46,13 +47,13 @@ LICENCES = [
     ("bsd-2-clause", "bsd", r"bsd 2 clause|simplified bsd|freebsd"),
     ("bsd-3-clause", "bsd", r"bsd 3 clause|new bsd|modified bsd|revised bsd"),
     ("bsd-4-clause", "bsd", r"bsd 4 clause|original bsd"),
-    ("0bsd", "0bsd", r"0bsd|zero clause bsd"),
-    ("isc", "isc", r"isc"),
-    ("mpl-1.1", "mpl", r"mpl 1 1"),
-    ("mpl-2", "mpl", r"mpl 2(?: 0)?"),
+    ("0bsd", "bsd", r"0bsd|zero clause bsd"),
+    ("isc", " isc ", r"isc"),
+    ("mpl-1.1", " mpl ", r"mpl 1 1"),
+    ("mpl-2", " mpl ", r"mpl 2(?: 0)?"),
     ("mpl-2", "mozilla", r"mozilla public licen[sc]e(?: version)? 2(?: 0)?"),
-    ("epl-1", "epl", r"epl 1(?: 0)?"),
-    ("epl-2", "epl", r"epl 2(?: 0)?"),
+    ("epl-1", " epl ", r"epl 1(?: 0)?"),
+    ("epl-2", " epl ", r"epl 2(?: 0)?"),
     ("epl", "eclipse", r"eclipse public licen[sc]e"),
     ("cddl", "cddl", r"cddl(?: 1 [01])?"),
     ("artistic-2", "artistic", r"artistic(?: licen[sc]e)? 2(?: 0)?"),
@@ -61,19 +62,19 @@ LICENCES = [
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("python-2", "python", r"python software foundation|psf 2 0"),
-    ("ofl-1.1", "ofl", r"(?:sil )?ofl 1 1"),
+    ("python-2", "python|psf", r"python software foundation|psf 2 0"),
+    ("ofl-1.1", " ofl ", r"(?:sil )?ofl 1 1"),
     ("ofl-1.1", "font", r"sil open font"),
     ("eupl-1.2", "eupl", r"eupl 1 2"),
     ("odbl", "odbl", r"odbl(?: 1 0)?"),
     ("odbl", "database", r"open database"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by", "cc", r"cc by(?: \d \d)?(?! (?:nc|sa|nd)\b)"),
-    ("cc-by-sa", "cc", r"cc by sa(?: \d \d)?"),
-    ("cc-by-nd", "cc", r"cc by nd(?: \d \d)?"),
-    ("cc-by-nc", "cc", r"cc by nc(?: \d \d)?(?! (?:sa|nd)\b)"),
-    ("cc-by-nc-sa", "cc", r"cc by nc sa(?: \d \d)?"),
-    ("cc-by-nc-nd", "cc", r"cc by nc nd(?: \d \d)?"),
+    ("cc-by", " cc by", r"cc by(?: \d \d)?(?! (?:nc|sa|nd)\b)"),
+    ("cc-by-sa", " cc by", r"cc by sa(?: \d \d)?"),
+    ("cc-by-nd", " cc by", r"cc by nd(?: \d \d)?"),
+    ("cc-by-nc", " cc by", r"cc by nc(?: \d \d)?(?! (?:sa|nd)\b)"),
+    ("cc-by-nc-sa", " cc by", r"cc by nc sa(?: \d \d)?"),
+    ("cc-by-nc-nd", " cc by", r"cc by nc nd(?: \d \d)?"),
     ("cc-by", "commons", r"creative commons attribution(?: \d \d)?(?! (?:noncommercial|non|sharealike|share|noderiv\w*)\b)"),
     ("cc-by-sa", "commons", r"creative commons attribution share ?alike"),
     ("cc-by-nc", "commons", r"creative commons attribution non ?commercial(?! (?:share|no)\w*)"),
@@ -89,7 +90,7 @@ REFERENCES = [
     (60, 0.7, r"(?:{}) licen[sc]e[sd]?"),
 ]
 
-#: Notices that name no licence: priority, confidence, label, keyword, expression.
+#: Notices that name no licence: priority, confidence, label, keys, expression.
 NOTICES = [
     (50, 0.6, "all-rights-reserved", "reserved", r"all rights reserved"),
     (50, 0.6, "public-domain", "domain", r"(?:in|into|to) the public domain"),
@@ -102,7 +103,7 @@ class Rule(NamedTuple):
     priority: int
     confidence: float
     label: str
-    keyword: bytes
+    keys: tuple[bytes, ...]
     pattern: re.Pattern
 
 
@@ -115,18 +116,18 @@ class Detection(NamedTuple):
     confidence: float
 
 
-def _rule(priority: int, confidence: float, label: str, keyword: str, pattern: str) -> Rule:
-    return Rule(priority, confidence, label, keyword.encode(), re.compile(rf"(?<= )(?:{pattern})(?= )".encode()))
+def _rule(priority: int, confidence: float, label: str, keys: str, pattern: str) -> Rule:
+    return Rule(priority, confidence, label, tuple(keys.encode().split(b"|")), re.compile(rf"(?<= )(?:{pattern})(?= )".encode()))
 
 
-RULES = [_rule(100, 1.0, label, phrase.split()[-2], phrase) for phrase, label in BASE_PHRASES.items()]
+RULES = [_rule(100, 1.0, label, phrase, phrase) for phrase, label in BASE_PHRASES.items()]
 N_BASE = len(RULES)
-RULES += [_rule(priority, confidence, label, keyword, reference.format(names))
-          for priority, confidence, reference in REFERENCES for label, keyword, names in LICENCES]
+RULES += [_rule(priority, confidence, label, keys, reference.format(names))
+          for priority, confidence, reference in REFERENCES for label, keys, names in LICENCES]
 RULES += [_rule(*notice) for notice in NOTICES]
 
-_KEYWORDS = {rule.keyword for rule in RULES}
-#: One of these stands in every text that has a keyword and can match; a fast first test.
+_KEYS = {key for rule in RULES for key in rule.keys}
+#: One of these stands in every text that can match; a fast first test.
 _STEMS = (b"licen", b"cc", b"under", b"reserved", b"domain", b"proprietary", b"prohibited",
           b"terms", b"conditions", b"copy", b"text")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -135,13 +136,13 @@ _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 def detect(text: str | None, rules: list[Rule] = RULES) -> tuple[list[tuple[str, int]], list[Detection]]:
     """Base phrases with their first words, and the accepted detections, in the order of the text."""
     found = _WORD.findall((text or "").encode().lower())
-    present = _KEYWORDS.intersection(found)
+    line = b" " + b" ".join(found) + b" "
+    present = {key for key in _KEYS if key in line}
     if not present:
         return [], []
-    line = b" " + b" ".join(found) + b" "
     base, candidates = [], []
     for number, rule in enumerate(rules):
-        if rule.keyword not in present:
+        if present.isdisjoint(rule.keys):
             continue
         at = counted = 0
         first = -1

@@ -37,6 +37,29 @@ def test_rules():
     assert len(licences.RULES) > 250
 
 
+def spellings(names):
+    """Every text that a regular expression of names allows, with 1 for each digit."""
+    names = re.sub(r"\(\?!(?:[^()]|\([^()]*\))*\)", "", names).replace(r"\d", "1").replace("licen[sc]e", "license").replace("[01]", "1")
+    names = re.sub(r"([ v])\?", r"(?:\1)?", names)
+    open_ones, done = [f"(?:{names})"], set()
+    while open_ones:
+        text = open_ones.pop()
+        if group := re.search(r"\(\?:([^()]*)\)(\??)", text):
+            choices = group[1].split("|") + [""] * bool(group[2])
+            open_ones += [text[: group.start()] + choice + text[group.end() :] for choice in choices]
+        else:
+            done.add(text)
+    return sorted(done)
+
+
+def test_each_name_is_found_alone(documents):
+    texts = [(label, f"Licensed under the {name}") for label, _, names in licences.LICENCES for name in spellings(names)]
+    assert ("gpl-3", "Licensed under the gplv3") in texts and ("mit", "Licensed under the expat") in texts
+    rows = licences.scan_licences(documents([(i, text) for i, (_, text) in enumerate(texts)])).collect()
+    missed = [texts[r.doc_id] for r in rows if texts[r.doc_id][0] not in {d.label for d in r.detections}]
+    assert len(rows) == len(texts) and missed == []
+
+
 def test_contained_detections_are_dropped():
     _, detections = licences.detect("Released under the MIT license")
     assert [d.label for d in detections] == ["mit"]
