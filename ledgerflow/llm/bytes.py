@@ -89,6 +89,10 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """
     if len(hashes) < width:
         return np.zeros(0, np.int64)
+    step = (1 << 24) - width  # windows whose hashes can be counted in the lower 24 bits
+    if len(hashes) - width >= step:
+        starts = range(0, len(hashes) - width + 1, step)
+        return np.concatenate([window_minima(hashes[i : i + step + width - 1], width) + i for i in starts])
     low = np.uint64((1 << 24) - 1)
     least = (hashes & ~low) | (low - np.arange(len(hashes), dtype=np.uint64))
     n = 1

@@ -26,6 +26,24 @@ def test_keeps_rightmost_minimum_of_each_window():
     assert fingerprint(text, 5, 9).positions.tolist() == plain_winnow(hashes, 9)
 
 
+def test_texts_over_16_mib_are_covered_to_their_end():
+    from ledgerflow.llm.bytes import window_minima
+
+    n, window = (1 << 25) + 500, 48
+    hashes = np.random.default_rng(6).integers(0, 1 << 63, n).astype(np.uint64)
+    minima = window_minima(hashes, window)
+    assert len(minima) == n - window + 1
+    for start in (0, (1 << 24) - 300, (1 << 25) - 300, n - window - 300):
+        part = [int(h) >> 24 for h in hashes[start : start + 300 + window]]
+        plain = [start + i + max(range(window), key=lambda j: (-part[i + j], j)) for i in range(301)]
+        assert minima[start : start + 301].tolist() == plain
+
+    text = " ".join(map(str, range(2_400_000)))
+    kept = fingerprint(text)
+    assert len(text) > 1 << 24 and kept.positions[-1] > len(text) - 16 - window
+    assert (np.diff(kept.positions) > 0).all()
+
+
 def test_long_common_passages_share_a_hash():
     rng = random.Random(4)
     draw = lambda n: "".join(rng.choices("abcdefgh é", k=n))
