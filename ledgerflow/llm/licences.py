@@ -7,7 +7,8 @@ that lies inside an accepted detection, or overlaps one of the same label, is
 dropped. Base phrases are always reported.
 
 The rules are the licences below, each in the ways in which texts refer to
-one (``REFERENCES``), a few hundred expressions in all.
+one (``REFERENCES``), and the sentences by which licence texts and file headers
+are known even where they do not name themselves (``SENTENCES``).
 """
 
 from __future__ import annotations
@@ -90,6 +91,55 @@ REFERENCES = [
     (60, 0.7, r"(?:{}) licen[sc]e[sd]?"),
 ]
 
+#: Sentences of licence texts and file headers: priority, confidence, label, keys, expression.
+SENTENCES = [
+    (88, 0.95, "mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software(?! and associated documentation files the software to deal with)"),
+    (84, 0.9, "mit", "permission notice", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    (88, 0.95, "ncsa", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with"),
+    (88, 0.95, "bsl-1", "hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    (88, 0.95, "ofl-1.1", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    (88, 0.95, "isc", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    (88, 0.95, "0bsd", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    (88, 0.95, "postgresql", "hereby granted", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    (88, 0.9, "hpnd", "hereby granted", r"permission to use copy modify and distribute this software and its documentation for any purpose(?: and)? without fee is hereby granted"),
+    (82, 0.8, "bsd", "binary forms", r"redistribution and use in source and binary forms(?: with or without modification)?(?: are permitted)?"),
+    (86, 0.95, "bsd-2-clause", "with the distribution", r"materials provided with the distribution this software is provided"),
+    (86, 0.95, "bsd-3-clause", "with the distribution", r"materials provided with the distribution (?:\w+ )?neither the names? of"),
+    (86, 0.95, "bsd-3-clause", "with the distribution", r"materials provided with the distribution (?:\w+ )?the name of the author may not be used to endorse"),
+    (86, 0.95, "bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    (86, 0.95, "apache-1.1", "end user documentation", r"the end user documentation included with the redistribution if any must include the following acknowledge?ment"),
+    (88, 0.95, "apache-2", "apache org", r"apache org licenses license 2 0"),
+    (84, 0.9, "apache-2", "each contributor", r"subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    (88, 1.0, "gpl-2", "general public", r"gnu general public licen[sc]e version 2 june 1991"),
+    (88, 1.0, "gpl-3", "general public", r"gnu general public licen[sc]e version 3 29 june 2007"),
+    (88, 1.0, "lgpl-2", "general public", r"gnu library general public licen[sc]e version 2 june 1991"),
+    (88, 1.0, "lgpl-2.1", "general public", r"gnu lesser general public licen[sc]e version 2 1 february 1999"),
+    (88, 1.0, "lgpl-3", "general public", r"gnu lesser general public licen[sc]e version 3 29 june 2007"),
+    (88, 1.0, "agpl-3", "general public", r"gnu affero general public licen[sc]e version 3 19 november 2007"),
+    (86, 0.95, "lgpl-2.1", "general public", r"gnu lesser general public licen[sc]e as published by the free software foundation(?: either)? version 2 1"),
+    (86, 0.95, "lgpl-3", "general public", r"gnu lesser general public licen[sc]e as published by the free software foundation(?: either)? version 3"),
+    (78, 0.8, "gpl", "general public", r"you should have received a copy of the gnu general public licen[sc]e"),
+    (88, 0.95, "mpl-2", "source code form", r"this source code form is subject to the terms of the mozilla public licen[sc]e v 2 0"),
+    (88, 0.95, "mpl-1.1", "mozilla", r"the contents of this file are subject to the mozilla public licen[sc]e version 1 1"),
+    (88, 0.95, "epl-1", "eclipse", r"eclipse public licen[sc]e v(?:ersion)? ?1 0"),
+    (88, 0.95, "epl-2", "eclipse", r"eclipse public licen[sc]e v(?:ersion)? ?2 0"),
+    (88, 0.95, "cddl", "common development", r"subject to the terms of the common development and distribution licen[sc]e"),
+    (88, 0.95, "unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    (88, 0.95, "zlib", "misrepresented", r"the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    (88, 0.95, "artistic-2", "free software", r"this licen[sc]e establishes the terms under which a given free software package may be copied"),
+    (88, 0.95, "artistic-1", "artistic", r"the copyright holder maintains some semblance of artistic control"),
+    (88, 0.95, "python-2", "psf", r"psf is making python available to licensee on an as is basis"),
+    (88, 0.95, "json", "not evil", r"the software shall be used for good not evil"),
+    (88, 0.95, "cc0", "this deed", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    (88, 0.95, "cc0", "creativecommons", r"creativecommons org publicdomain zero 1 0"),
+    (88, 0.95, "cc-by", "creativecommons", r"creativecommons org licenses by \d \d"),
+    (88, 0.95, "cc-by-sa", "creativecommons", r"creativecommons org licenses by sa \d \d"),
+    (88, 0.95, "cc-by-nd", "creativecommons", r"creativecommons org licenses by nd \d \d"),
+    (88, 0.95, "cc-by-nc", "creativecommons", r"creativecommons org licenses by nc \d \d"),
+    (88, 0.95, "cc-by-nc-sa", "creativecommons", r"creativecommons org licenses by nc sa \d \d"),
+    (88, 0.95, "cc-by-nc-nd", "creativecommons", r"creativecommons org licenses by nc nd \d \d"),
+]
+
 #: Notices that name no licence: priority, confidence, label, keys, expression.
 NOTICES = [
     (50, 0.6, "all-rights-reserved", "reserved", r"all rights reserved"),
@@ -124,12 +174,12 @@ RULES = [_rule(100, 1.0, label, phrase, phrase) for phrase, label in BASE_PHRASE
 N_BASE = len(RULES)
 RULES += [_rule(priority, confidence, label, keys, reference.format(names))
           for priority, confidence, reference in REFERENCES for label, keys, names in LICENCES]
-RULES += [_rule(*notice) for notice in NOTICES]
+RULES += [_rule(*rule) for rule in SENTENCES + NOTICES]
 
 _KEYS = {key for rule in RULES for key in rule.keys}
 #: One of these stands in every text that can match; a fast first test.
 _STEMS = (b"licen", b"cc", b"under", b"reserved", b"domain", b"proprietary", b"prohibited",
-          b"terms", b"conditions", b"copy", b"text")
+          b"terms", b"conditions", b"copy", b"text", b"software", b"distribution", b"creativecommons", b"psf", b"deed")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 

@@ -60,6 +60,68 @@ def test_each_name_is_found_alone(documents):
     assert len(rows) == len(texts) and missed == []
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions
+in binary form must reproduce the above copyright notice in the documentation and/or other materials provided with the
+distribution. """
+GRANT = "Permission is hereby granted, free of charge, to any person "
+USE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+HEADER = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+SENTENCES = [
+    (GRANT + 'obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software', {"mit"}),
+    ("The above copyright notice and this permission notice shall be included in all\n * copies or substantial portions of the Software.", {"mit"}),
+    (GRANT + 'obtaining a copy of this software and associated documentation files (the "Software"), to deal with the Software', {"ncsa"}),
+    (GRANT + "or organization obtaining a copy of the software and accompanying documentation covered by this license", {"bsl-1"}),
+    (GRANT + "obtaining a copy of the Font Software, to use, study, copy", {"ofl-1.1"}),
+    (USE + ", provided that the above copyright notice and this permission notice appear in all copies.", {"isc"}),
+    (USE + '. THE SOFTWARE IS PROVIDED "AS IS"', {"0bsd"}),
+    ("Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and "
+     "without a written agreement is hereby granted", {"postgresql"}),
+    ("Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without fee is "
+     "hereby granted", {"hpnd"}),
+    ("Redistribution and use in source and binary forms", {"bsd"}),
+    (BSD + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS", {"bsd", "bsd-2-clause"}),
+    (BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used", {"bsd", "bsd-3-clause"}),
+    (BSD + "3. The name of the author may not be used to endorse or promote products", {"bsd", "bsd-3-clause"}),
+    (BSD + "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+     "4. Neither the name of the University nor the names of its contributors", {"bsd", "bsd-4-clause"}),
+    ("The end-user documentation included with the redistribution, if any, must include the following acknowledgment:", {"apache-1.1"}),
+    ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", {"apache-2"}),
+    ("Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+     "non-exclusive, no-charge, royalty-free, irrevocable copyright license", {"apache-2"}),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991", {"gpl-2"}),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", {"gpl-3"}),
+    ("GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991", {"lgpl-2"}),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999", {"lgpl-2.1"}),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", {"lgpl-3"}),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007", {"agpl-3"}),
+    (HEADER.format("General Public License") + "either version 3 of the License", {"gpl-3"}),
+    (HEADER.format("Lesser General Public License") + "either version 2.1 of the License", {"lgpl-2.1", "lgpl"}),
+    (HEADER.format("Lesser General Public License") + "either version 3 of the License", {"lgpl-3", "lgpl"}),
+    ("You should have received a copy of the GNU General Public License along with this program.", {"gpl"}),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", {"mpl-2"}),
+    ("The contents of this file are subject to the Mozilla Public License Version 1.1", {"mpl-1.1"}),
+    ("Eclipse Public License - v 1.0", {"epl-1"}),
+    ("Eclipse Public License - v 2.0", {"epl-2"}),
+    ("The contents of this file are subject to the terms of the Common Development and Distribution License", {"cddl"}),
+    ("This is free and unencumbered software released into the public domain.", {"unlicense"}),
+    ("The origin of this software must not be misrepresented; you must not claim that you wrote the original software.", {"zlib"}),
+    ("This license establishes the terms under which a given free software Package may be copied", {"artistic-2"}),
+    ("such that the Copyright Holder maintains some semblance of artistic control", {"artistic-1"}),
+    ('PSF is making Python available to Licensee on an "AS IS" basis.', {"python-2"}),
+    ("The Software shall be used for Good, not Evil.", {"json"}),
+    ("The person who associated a work with this deed has dedicated the work to the public domain", {"cc0"}),
+    ("https://creativecommons.org/publicdomain/zero/1.0/", {"cc0"}),
+    *((f"https://creativecommons.org/licenses/{kind}/4.0/", {f"cc-{kind}"}) for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
+]
+
+
+def test_licence_texts_are_known_by_their_sentences(documents):
+    rows = licences.scan_licences(documents([(i, text) for i, (text, _) in enumerate(SENTENCES)])).collect()
+    found = {r.doc_id: {d.label for d in r.detections} for r in rows}
+    assert [(t, found[i]) for i, (t, labels) in enumerate(SENTENCES) if found[i] != labels] == []
+
+
 def test_contained_detections_are_dropped():
     _, detections = licences.detect("Released under the MIT license")
     assert [d.label for d in detections] == ["mit"]
