@@ -1,6 +1,6 @@
 """Removal of byte strings that an earlier document already holds.
 
-The method is prefix doubling on a sparse set of positions. Ranking every
+The method compares hashes at a sparse set of anchor positions. Ranking every
 position of the corpus by its next 50 bytes would shuffle many times the
 corpus, so ranks are taken only where they decide something:
 
