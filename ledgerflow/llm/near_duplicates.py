@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.bytes import buffer, mix, slices, word_hashes, words
@@ -195,6 +195,11 @@ def _by_rare_shingles(nodes: DataFrame, sets: DataFrame, threshold: float) -> Da
         F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "node", "root", "n", (F.col("n") - F.col("p")).alias("overlap"))
 
 
+def _known_as() -> Column:
+    """The id of a row, or for one without an id a number above 2**62 derived from its text."""
+    return F.coalesce("doc_id", F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 3))
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of near-duplicates of each row: ``doc_id`` and ``class_id``, the smallest id of the class.
 
@@ -206,8 +211,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     known by its text, under a number above 2**62. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text), 3)
-    texts = docs.select(F.coalesce("doc_id", unnamed).alias("id"), F.xxhash64(text).alias("h1"),
+    texts = docs.select(_known_as().alias("id"), F.xxhash64(text).alias("h1"),
                         F.xxhash64(F.lit(1), text).alias("h2"), text.alias("text"))
     signed = saved(texts.mapInArrow(_signed, "id long, h1 long, h2 long, keys array<long>"), "signatures")
 
@@ -240,21 +244,18 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             buckets, first, refined = saved(_numbered(_by_rare_shingles(rest, sets, threshold)), "buckets"), 1, True
             stop = 16
     roots = components(links)
-    ids = docs.select("doc_id", F.coalesce("doc_id", unnamed).alias("id"))
+    ids = docs.select("doc_id", _known_as().alias("id"))
     return ids.join(roots, F.col("id") == F.col("node"), "left").select("doc_id", F.coalesce("root", "id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row of each class of near-duplicates, that with the smallest id, with all columns."""
     classes = saved(duplicate_classes(docs, threshold), "classes")
-    kept = classes.groupBy("class_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    rows = classes.groupBy("doc_id").agg(F.count("*").alias("rows"))
-    kept = saved(kept.join(rows, kept["doc_id"].eqNullSafe(rows["doc_id"])).select(
-        kept["doc_id"].alias("kept_id"), "rows"), "kept")
-    same = docs["doc_id"].eqNullSafe(F.col("kept_id"))
-    single = docs.join(kept.where("rows = 1"), same, "left_semi")
+    # Of a class the row known by the class's own id stays. Rows without an id may share it, so they count as repeated.
+    may_be_kept = F.coalesce("doc_id", "class_id") == F.col("class_id")
+    kept = saved(classes.where(may_be_kept).groupBy(F.col("class_id").alias("kept_id")).agg(F.count("*").alias("rows")), "kept")
+    single = docs.join(kept.where("rows = 1"), _known_as() == F.col("kept_id"), "left_semi")
     if kept.where("rows > 1").isEmpty():
         return single
-    repeated = docs.join(kept.where("rows > 1"), same, "left_semi").where("doc_id is not null").dropDuplicates(["doc_id"])
-    unnamed = docs.join(kept.where("rows > 1"), same, "left_semi").where("doc_id is null").dropDuplicates(["text"])
-    return single.unionByName(repeated).unionByName(unnamed)
+    repeated = docs.withColumn("_known_as", _known_as()).join(kept.where("rows > 1"), F.col("_known_as") == F.col("kept_id"), "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["_known_as"]).drop("_known_as"))

@@ -78,3 +78,11 @@ def test_odd_rows(documents):
     got = nd.duplicate_classes(documents(rows)).collect()
     assert sorted(r.class_id for r in got)[:4] == [5, 5, 5, 5] and len({r.class_id for r in got}) == 2
     assert nd.drop_near_duplicates(documents([(i, "the same text for all") for i in range(50)])).count() == 1
+
+
+def test_near_copies_without_ids_are_dropped(documents):
+    """Texts invented for the test: near copies among rows without ids, and one of a row with an id."""
+    first, second = (" ".join(f"{c}{i}" for i in range(100)) for c in "ab")
+    rows = [(None, first), (None, first + " more"), (None, first + " more"), (7, second), (None, second + " more"), (None, None), (None, "")]
+    kept = [(r.doc_id, (r.text or "")[:2]) for r in nd.drop_near_duplicates(documents(rows)).collect()]
+    assert sorted(kept, key=str) == [(7, "b0"), (None, ""), (None, "a0")]
