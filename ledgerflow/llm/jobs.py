@@ -18,6 +18,7 @@ from ledgerflow.llm import (
     quality,
     repeats,
     token_counts,
+    whitening,
 )
 from ledgerflow.sources.tables import load_table
 
@@ -99,3 +100,8 @@ def document_token_counts(spark: SparkSession, tables: str, limit: int = 2048) -
 def mixture_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix of one and a half corpora takes from each document."""
     return mixing.mix_sizes(load_table(spark, tables, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding along the 16 directions in which distinct embeddings vary most, each scaled to variance 1."""
+    return whitening.whiten(load_table(spark, tables, "embeddings"))
