@@ -18,10 +18,20 @@ from ledgerflow.llm import (
     quality,
     repeats,
     token_counts,
+    url_filter,
     whitening,
 )
 from ledgerflow.sources.tables import load_table
 
+#: Which pages a crawl keeps or leaves, by host and start of the path.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def _part(parts: int) -> Column:
     """A document's part among ``parts``, by its id."""
@@ -105,3 +115,8 @@ def mixture_sizes(spark: SparkSession, tables: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Every embedding along the 16 directions in which distinct embeddings vary most, each scaled to variance 1."""
     return whitening.whiten(load_table(spark, tables, "embeddings"))
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether to keep each page, by rules for its URL or else by models of the URLs that rules decide."""
+    return url_filter.judge_urls(load_table(spark, tables, "pages"), URL_RULES)
