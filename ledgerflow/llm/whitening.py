@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import saved
+from ledgerflow.llm.units import entries, in_units, moments, of_common_length
 
 _DIGITS = 60
 #: Binary places of the roots.
 _PLACES = 64
-#: Whole numbers travel as limbs of 32 bits, the last one signed; these hold sums of products of 64-bit values.
-_LIMBS = 5
 
 
 def primes_below(top: int) -> Iterator[int]:
@@ -178,47 +177,6 @@ def null_vectors(matrix: np.ndarray, roots: list[int], places: int = _PLACES) ->
     return np.array(found, float).reshape(len(found), size).T
 
 
-def _whole(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    values = batch.column(batch.schema.get_field_index(column))
-    return values.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-
-
-def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b`` for whole numbers, exactly, as Python integers."""
-    largest = int(np.abs(a).max(initial=0)), int(np.abs(b).max(initial=0))
-    if min(largest) >= 0 and math.prod(largest) * a.shape[1] < 1 << 53:
-        return (a.astype(float) @ b.astype(float)).astype(np.int64).astype(object)
-    return a.astype(object) @ b.astype(object)
-
-
-def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the products of every two entries, an entry of 1 included, as limbs."""
-    total = 0
-    for batch in batches:
-        if batch.num_rows:
-            units = _whole(batch, "units")
-            units = np.column_stack([units, np.ones(len(units), np.int64)])
-            total = total + _product(units.T, units)
-    if isinstance(total, np.ndarray):
-        size = len(total)
-        rows = [(i * size + j, *((total[i, j] >> 32 * k) & 0xFFFFFFFF for k in range(_LIMBS - 1)), total[i, j] >> 32 * (_LIMBS - 1))
-                for i in range(size) for j in range(i, size)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["cell", *[f"l{k}" for k in range(_LIMBS)]])
-
-
-def scatter(vectors: DataFrame, size: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """Number of rows, sums, and ``n * sum(x x') - sum(x) sum(x)'`` of the ``units`` of all rows, exactly."""
-    limbs = [f"l{k}" for k in range(_LIMBS)]
-    cells = vectors.select("units").mapInArrow(_moments, ", ".join(f"{c} long" for c in ["cell", *limbs])).groupBy("cell").agg(
-        *[F.sum(c).alias(c) for c in limbs])
-    full = np.zeros((size + 1, size + 1), object)
-    for row in cells.collect():
-        i, j = divmod(row["cell"], size + 1)
-        full[i, j] = full[j, i] = sum(row[c] << 32 * k for k, c in enumerate(limbs))
-    n, sums = full[size, size], full[size, :size]
-    return n, sums, n * full[:size, :size] - np.outer(sums, sums)
-
-
 def _centred(units: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
     """``n * x - sum(x)`` exactly, as 64-bit values where these hold them."""
     if n * max(int(np.abs(units).max(initial=0)), 1) + max(map(abs, sums.tolist())) < 1 << 63:
@@ -238,7 +196,7 @@ def _identity_error(fit: DataFrame, whitened: Callable[[np.ndarray], np.ndarray]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
-            part = whitened(_whole(batch, "units")) if batch.num_rows else np.zeros((0, size))
+            part = whitened(entries(batch, "units")) if batch.num_rows else np.zeros((0, size))
             total += part.T @ part
         yield pa.RecordBatch.from_arrays([pa.array(range(size * size)), pa.array(total.ravel())], ["cell", "total"])
 
@@ -264,15 +222,11 @@ def whiten(vectors: DataFrame, components: int = 16, scale: int = 64) -> DataFra
     variance. Repeated rows stay; other columns are ignored.
     """
     spark = vectors.sparkSession
-    units = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(
-        (F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) * scale < float(1 << 63)))
-    ).select("vec_id", F.transform("v", lambda x: F.floor(x * scale)).alias("units"))
-    length = units.groupBy(F.size("units").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    size = length["size"] if length else 1
-    units = units.where(F.size("units") == size)
+    units, size = of_common_length(in_units(vectors.select("vec_id", "embedding"), scale))
     fit = saved(units.select("units").distinct(), "distinct-vectors")
 
-    n, sums, matrix = scatter(fit, size)
+    n, sums, products = moments(fit, size)
+    matrix = n * products - np.outer(sums, sums)
     roots = largest_roots(characteristic_polynomial(spark, matrix), components) if n else []
     axes = null_vectors(matrix, roots) / np.sqrt([math.ldexp(r, -_PLACES) for r in roots])
     explained = [r / (int(matrix.trace()) << _PLACES) for r in roots]
@@ -282,7 +236,7 @@ def whiten(vectors: DataFrame, components: int = 16, scale: int = 64) -> DataFra
         for batch in batches:
             if not batch.num_rows or not roots:
                 continue
-            centred = _centred(_whole(batch, "units"), n, sums)
+            centred = _centred(entries(batch, "units"), n, sums)
             of = pa.array(np.repeat(np.arange(batch.num_rows), len(roots)))
             rows = batch.num_rows
             yield pa.RecordBatch.from_arrays([
