@@ -6,6 +6,8 @@ row for each file that a run copied completely. A run counts for a file only
 once the manifest says so, hence rows of a failed run stay invisible, the next
 run copies those files again, and runs at the same time never mix. Copying a
 file anew replaces it for readers (``published_rows``) and deletes nothing.
+Archiving adds a third table, ``archived``: what the source may now lose. Readers
+of the source leave these files out (``remaining_rows``), deleted or not.
 Work is planned on per-file counts; only the copy itself touches rows.
 """
 
@@ -22,6 +24,8 @@ from ledgerflow.schema import CLEAN_COLUMNS
 from ledgerflow.streaming.sinks import SINK_LOG_DIR
 
 MANIFEST = "object_name string, row_count bigint, run string, published_at timestamp"
+#: A file by name, or a path that may be deleted with all below it.
+ARCHIVED = "file_name string, path string, archived_at timestamp"
 
 
 class CopyMismatchError(RuntimeError):
@@ -134,6 +138,28 @@ def publish_table(
     )
 
 
+def archived(spark: SparkSession, dest: str) -> DataFrame:
+    """What was moved to ``dest``: ``file_name`` of each file, and each ``path`` that may be deleted, if it still exists."""
+    entries = f"{dest.rstrip('/')}/archived"
+    if not session.exists(spark, entries):
+        return session.empty_frame(spark, ARCHIVED)
+    return spark.read.schema(ARCHIVED).option("recursiveFileLookup", "true").parquet(entries)
+
+
+def remaining_rows(committed: DataFrame, dest: str) -> DataFrame:
+    """The rows of committed files that were not moved to ``dest``."""
+    moved = archived(committed.sparkSession, dest).where("file_name is not null").select("file_name")
+    return committed.join(moved, "file_name", "left_anti")
+
+
+def _retire(files: DataFrame, paths: list[str], dest: str) -> None:
+    """Note the files as archived and the paths as free to delete, in one write."""
+    spark, now = files.sparkSession, F.current_timestamp().alias("archived_at")
+    names = files.select("file_name", F.lit(None).cast("string").alias("path"), now)
+    free = spark.range(1).select(F.lit(None).cast("string").alias("file_name"), F.explode(F.array(*map(F.lit, paths))).alias("path"), now)
+    names.unionByName(free).coalesce(1).write.mode("errorifexists").parquet(f"{dest.rstrip('/')}/archived/{uuid.uuid4().hex}")
+
+
 def archive_report(result: DataFrame) -> DataFrame:
     """Per file: source and destination counts before and after, and a match flag."""
     dest_rows = F.when(F.col("copied"), F.col("written")).otherwise(F.col("rows_before"))
@@ -186,12 +212,16 @@ def archive_table(
     published whole; complete objects are not rewritten. The report (and,
     given the offset log, the offsets the next ingest starts from) is written
     to ``report_dir`` first; it must be a new folder, since nothing already
-    there is replaced. A failed copy then raises and deletes nothing. With
-    ``purge``, when every file matches, the ``source_files``, the commit log of
-    ``source_table`` and the ``checkpoint`` are deleted together; it is an
-    error if there is nothing to delete. The writer must have stopped: no query
-    of this session writes ``source_table``, and ``checkpoint`` has no
-    unfinished batch. Only paths this process created can be deleted.
+    there is replaced. A failed copy then raises, and nothing is purged.
+
+    With ``purge``, when every file matches, the ``source_files``, the commit log of
+    ``source_table`` and the ``checkpoint`` go together; it is an error if
+    there is nothing to purge. They are first noted in the destination, from
+    when on ``remaining_rows`` leaves the files out. What this process
+    created is then deleted. If an earlier process created any of it, all of it
+    stays for its owner to delete, as listed by ``archived``. The writer must
+    have stopped: no query of this session writes ``source_table``, and
+    ``checkpoint`` has no unfinished batch.
     """
     assert_stopped(spark, source_table or "", checkpoint)
     check_destination(spark, dest)
@@ -199,9 +229,6 @@ def archive_table(
     if purge:
         sink_log = f"{source_table.rstrip('/')}/{SINK_LOG_DIR}" if source_table else None
         doomed = [*(source_files or []), *(p for p in (sink_log, checkpoint) if p and session.exists(spark, p))]
-        foreign = [p for p in doomed if not session.created_here(p)]
-        if foreign:
-            raise PermissionError(f"refusing to purge paths this job did not create: {foreign[:3]}")
         if not doomed:
             raise ValueError("nothing to purge: name the source files, the table or the checkpoint")
     plan = _frozen(copy_plan(committed, present_objects(spark, dest, listing), complete=True))
@@ -212,6 +239,9 @@ def archive_table(
         if offset_log is not None:
             resume_offsets(offset_log).write.mode("errorifexists").parquet(f"{report_dir}/restart_offsets")
     _require_complete(result)
-    for path in doomed:
-        session.delete_created(spark, path)
+    if doomed:
+        _retire(result, doomed, dest)
+    if all(map(session.created_here, doomed)):
+        for path in doomed:
+            session.delete_created(spark, path)
     return report

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,20 +43,19 @@ def mirror_table(
     return write_table_stream(ordered, dest, checkpoint, available_now=available_now)
 
 
-def mirrored_rows(spark: SparkSession, dest: str, landed: DataFrame) -> DataFrame:
-    """What ``mirror_from_events`` has copied: ``source_file`` and the other columns of ``landed``.
+def landed_files(rows: DataFrame) -> DataFrame:
+    """The files that a stream of landed rows consists of: ``file_name`` and the ``path`` that holds its rows.
 
-    Each batch has a folder of its own, which counts once its write has succeeded.
+    Rows without a column ``file_name`` are known by the name of the file they are read from.
     """
-    folders = [f"{dest.rstrip('/')}/{name}" for name in session.list_names(spark, dest) if name.startswith("copy-")]
-    done = [folder for folder in folders if session.exists(spark, f"{folder}/_SUCCESS")]
-    columns = [T.StructField("source_file", T.StringType()), *[f for f in landed.schema.fields if f.name != "file_name"]]
-    return spark.read.schema(T.StructType(columns)).parquet(*done) if done else session.empty_frame(spark, T.StructType(columns))
+    name = F.col("file_name") if "file_name" in rows.columns else F.col("_metadata.file_name")
+    return rows.select(name.alias("file_name"), F.col("_metadata.file_path").alias("path"))
 
 
 def mirror_from_events(
     events: DataFrame,
-    landed: Callable[[], DataFrame],
+    files: DataFrame,
+    read: Callable[[list[str]], DataFrame],
     dest: str,
     checkpoint: str,
     landing_dir: str = LANDING_DIR,
@@ -64,24 +64,42 @@ def mirror_from_events(
     """Copy landed files named by a stream of file-system events, each once.
 
     A file counts when it is created in, or moved into, the top level of the
-    landing directory. Every batch calls ``landed`` for the rows as they are
-    then, tagged with ``file_name``, so files that land while the query runs
-    are found. A name without rows yet waits for a later batch. Names are kept
-    beside the copies and compared with what was copied, so a batch that runs
-    again copies nothing twice. Read the copies with ``mirrored_rows``.
+    landing directory. ``files`` is the stream of landed files (``landed_files``);
+    a file is copied as soon as both its event and its rows are there, whichever
+    comes first. Names that still lack one of the two wait in the query's
+    state, a few bytes each, so a batch reads only the files that it copies.
+    ``read`` gives the rows of some paths, tagged with ``file_name``. Read the
+    copies with ``mirrored_rows``.
     """
     names = new_file_names(events, landing_dir).select("file_name").dropDuplicates(["file_name"])
-    named = f"{dest.rstrip('/')}/_named"
+    ready = files.dropDuplicates(["file_name", "path"]).join(names, "file_name")
 
     def copy(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("append").parquet(named)
-        rows = landed()
-        copied = mirrored_rows(spark, dest, rows).select(F.col("source_file").alias("file_name")).distinct()
-        waiting = spark.read.schema("file_name string").parquet(named).distinct().join(copied, "file_name", "left_anti")
-        columns = [F.col(f"`{c}`") for c in rows.columns if c != "file_name"]
-        new = rows.join(waiting, "file_name").select(F.col("file_name").alias("source_file"), *columns)
-        new.write.parquet(f"{dest.rstrip('/')}/copy-{batch_id}-{uuid.uuid4().hex[:12]}")
-
-    writer = names.writeStream.foreachBatch(copy).option("checkpointLocation", checkpoint)
+        batch = batch.persist()
+        try:
+            paths = [unquote(row.path) for row in batch.select("path").distinct().collect()]
+            if paths:
+                rows = read(paths)
+                columns = [F.col(f"`{c}`") for c in rows.columns if c != "file_name"]
+                tagged = rows.select(F.col("file_name").alias("source_file"), *columns, F.col("_metadata.file_path").alias("_path"))
+                copied = batch.select(F.col("file_name").alias("source_file"), F.col("path").alias("_path"))
+                tagged.join(copied, ["source_file", "_path"], "left_semi").drop("_path").write.parquet(
+                    f"{dest.rstrip('/')}/copy-{batch_id}-{uuid.uuid4().hex[:12]}")
+        finally:
+            batch.unpersist()
+
+    writer = ready.writeStream.foreachBatch(copy).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def mirrored_rows(spark: SparkSession, dest: str, schema: T.StructType) -> DataFrame:
+    """What ``mirror_from_events`` has copied: ``source_file`` and the columns of ``schema`` but for ``file_name``.
+
+    A batch that was interrupted runs again and writes a folder anew. Of each batch one finished folder counts.
+    """
+    finished = {}
+    for name in sorted(session.list_names(spark, dest)):
+        if name.startswith("copy-") and session.exists(spark, f"{dest.rstrip('/')}/{name}/_SUCCESS"):
+            finished.setdefault(name.split("-")[1], f"{dest.rstrip('/')}/{name}")
+    columns = T.StructType([T.StructField("source_file", T.StringType()), *[f for f in schema.fields if f.name != "file_name"]])
+    return spark.read.schema(columns).parquet(*finished.values()) if finished else session.empty_frame(spark, columns)

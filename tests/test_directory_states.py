@@ -11,7 +11,7 @@ from ledgerflow import session
 from ledgerflow.operators.tables import union_tables
 from ledgerflow.plans import publish
 from ledgerflow.schema import CLEAN_COLUMNS, LANDED
-from ledgerflow.sources.tables import read_files, read_table
+from ledgerflow.sources.tables import landed_directory, read_files, read_table
 from ledgerflow.streaming.sinks import SinkInUseError, run_to_end, write_table_stream
 
 
@@ -180,13 +180,25 @@ def test_archive_purges_only_when_all_match(spark):
     assert publish.published_rows(spark, f"{folder}/bucket").count() == 5
 
 
-def test_purge_refuses_paths_it_did_not_create(spark, tmp_path):
-    source = str(tmp_path / "landing")
-    committed(spark, [1]).write.parquet(source)
+def test_purge_after_an_earlier_process_leaves_deletion_to_the_owner(spark, tmp_path):
+    src, table, checkpoint = (str(tmp_path / n) for n in ("src", "landing", "checkpoint"))
+    landed_rows(spark, 4).drop("file_name").write.parquet(src)
+    stream = spark.readStream.schema(LANDED).parquet(src).drop("file_name")
+    run_to_end(write_table_stream(stream, table, checkpoint, available_now=True), 300)
     dest = session.new_folder(spark, "test-foreign") + "/bucket"
-    with pytest.raises(PermissionError):
-        publish.archive_table(spark, spark.read.parquet(source), dest, purge=True, source_files=[source])
-    assert os.path.exists(source)
+    files = [f"{table}/{n}" for n in session.list_names(spark, table) if n.endswith(".parquet")]
+    committed_rows = landed_directory(spark, table)
+    assert publish.remaining_rows(committed_rows, dest).count() == 4
+    report = publish.archive_table(spark, committed_rows, dest, purge=True, source_files=files, source_table=table,
+                                   checkpoint=checkpoint)
+    assert all(r.matched for r in report.collect())
+    # Nothing of it was made here, so it is all still there, but counts as archived.
+    assert landed_directory(spark, table).count() == 4 and os.path.exists(checkpoint)
+    assert publish.remaining_rows(committed_rows, dest).count() == 0
+    free = {r.path for r in publish.archived(spark, dest).where("path is not null").collect()}
+    assert free == {*files, f"{table}/_spark_metadata", checkpoint}
+    assert publish.archive_table(spark, publish.remaining_rows(committed_rows, dest), dest).count() == 0
+    assert publish.published_rows(spark, dest).count() == 4
 
 
 def test_archive_refuses_while_a_query_writes_the_table(spark, tmp_path):
@@ -225,8 +237,6 @@ def test_archive_purge_removes_commit_log_and_checkpoint(spark):
 
 
 def test_publish_from_a_landing_directory_ships_committed_files_only(spark, tmp_path):
-    from ledgerflow.sources.tables import landed_directory
-
     src, table = str(tmp_path / "src"), str(tmp_path / "landing")
     landed_rows(spark, 6).drop("file_name").repartition(2).write.parquet(src)
     stream = spark.readStream.schema(LANDED).parquet(src).drop("file_name")

@@ -16,7 +16,7 @@ from ledgerflow.plans.clean import clean_transactions
 from ledgerflow.schema import CLEAN_COLUMNS, ENVELOPE, LANDED
 from ledgerflow.sources.tables import load_table, read_table
 from ledgerflow.sources.topic import kafka_options, read_topic
-from ledgerflow.streaming.mirror import mirror_from_events, mirror_table, mirrored_rows
+from ledgerflow.streaming.mirror import landed_files, mirror_from_events, mirror_table, mirrored_rows
 from ledgerflow.streaming.sinks import SinkInUseError, as_messages, run_to_end, write_table_stream, write_topic
 from ledgerflow.plans import resume
 
@@ -119,31 +119,60 @@ def test_mirror_from_events_copies_each_file_once(spark, tmp_path):
                 for n in names for i in range(2)]
         spark.createDataFrame(rows, LANDED).coalesce(1).write.mode("append").parquet(str(tmp_path / "landed"))
 
-    def landed():
-        return spark.read.parquet(str(tmp_path / "landed"))
-
     def announce(*events):
         spark.createDataFrame(list(events), schema).coalesce(1).write.mode("append").parquet(events_dir)
 
     def copied():
-        return sorted(r.source_file for r in mirrored_rows(spark, dest, landed()).collect())
+        return sorted(r.source_file for r in mirrored_rows(spark, dest, LANDED).collect())
+
+    reads = []
+
+    def read(paths):
+        reads.append(len(paths))
+        return spark.read.schema(LANDED).parquet(*paths)
 
     def start(available_now=False):
         events = spark.readStream.schema(schema).parquet(events_dir)
-        return mirror_from_events(events, landed, dest, cp, available_now=available_now)
+        files = landed_files(spark.readStream.schema(LANDED).parquet(str(tmp_path / "landed")))
+        return mirror_from_events(events, files, read, dest, cp, available_now=available_now)
 
     land("a.parquet", "c.parquet")
     query = start()
     query.processAllAvailable()
     assert copied() == ["a.parquet"] * 2
-    land("b.parquet", "d.parquet")  # while the query runs; b was announced before it had rows
+    land("b.parquet", "d.parquet")  # b was announced before; no other event follows
+    query.processAllAvailable()
+    assert copied() == ["a.parquet"] * 2 + ["b.parquet"] * 2
     announce((7, t, "created", "/data/landing/a.parquet", None, False), (8, t, "created", "/data/landing/d.parquet", None, False))
     query.processAllAvailable()
     query.stop()
     assert copied() == ["a.parquet"] * 2 + ["b.parquet"] * 2 + ["d.parquet"] * 2
+    assert reads == [1, 1, 1]  # each batch reads only the files that it copies
     announce((9, t, "created", "/data/landing/c.parquet", None, False))
     run_to_end(start(available_now=True), 300)
     assert copied() == [f"{n}.parquet" for n in "abcd" for _ in range(2)]
+    run_to_end(start(available_now=True), 300)
+    assert len(copied()) == 8
+
+
+def test_mirror_counts_a_repeated_batch_once(spark, tmp_path):
+    """The copy of a batch succeeded, but the query stopped before noting so in the checkpoint."""
+    schema = "event_id bigint, event_time timestamp, event_type string, src_path string, dest_path string, is_directory boolean"
+    events, landed, dest, cp = (str(tmp_path / n) for n in ("events", "landed", "bucket", "cp"))
+    row = ("a b.parquet", "tx", None, 1.0, "EUR", None, "p", "m", None, None, None, None, None, None, None)
+    spark.createDataFrame([row], LANDED).write.parquet(landed)
+    spark.createDataFrame([(1, None, "created", "/data/landing/a b.parquet", None, False)], schema).write.parquet(events)
+
+    def run():
+        files = landed_files(spark.readStream.schema(LANDED).parquet(landed))
+        run_to_end(mirror_from_events(spark.readStream.schema(schema).parquet(events), files,
+                                      lambda paths: spark.read.schema(LANDED).parquet(*paths), dest, cp, available_now=True))
+
+    run()
+    os.rename(f"{cp}/commits", str(tmp_path / "lost"))
+    run()
+    assert len([n for n in os.listdir(dest) if n.startswith("copy-")]) == 2
+    assert [r.source_file for r in mirrored_rows(spark, dest, LANDED).collect()] == ["a b.parquet"]
 
 
 def test_restart_after_a_stop_before_the_commit_note(spark, tmp_path):
