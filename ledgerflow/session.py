@@ -45,6 +45,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def created(path: str) -> str:
+    """Note that this process is about to make ``path``, which has a unique name, and may delete it later."""
+    _CREATED.add(path)
+    return path
+
+
 def created_here(path: str) -> bool:
     """Whether ``path`` lies in a folder this process made with ``new_folder``."""
     path = path.rstrip("/")

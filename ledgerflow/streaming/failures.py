@@ -1,13 +1,19 @@
 """Failed payments hour by hour, while messages arrive.
 
-A replayed message must count once, however late it comes. Instead of one state
-entry for each message, each micro-batch writes bitmaps: one bit for each offset
-of a topic partition and hour. Bitmaps of all batches are then combined by OR,
-so replays, restarts and the division into batches make no difference.
+A replayed message must count once, however late it comes, so each micro-batch
+writes one short row for each payment: its place in the topic, its hour and
+whether it failed. Rows of the same place are then one payment, whatever the
+order and the division into batches.
+
+The folder of a micro-batch is named after its number. Each sixteenth batch joins
+the sixteen newest folders to one without repeats, each 256th those joined ones,
+and so on, so readers always find few and large files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,30 +22,69 @@ from ledgerflow import session
 from ledgerflow.functions.codec import parse_transactions
 from ledgerflow.schema import DEFAULT_RULES, Rules
 
-_KEY = ["hour", "topic", "partition", "block"]
-_BITMAPS = "hour timestamp, topic string, partition int, block bigint, payments binary, failed binary"
+#: Folders that are joined to one.
+JOINED = 16
+_PAYMENTS = "topic string, partition int, offset bigint, hour timestamp, failed boolean"
 
 
-def payment_bitmaps(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Which offsets hold a payment, and which a failed one, per hour, topic partition and block of offsets."""
+def payments(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The place of each payment in the topic, its hour, and whether it failed."""
     parsed = parse_transactions(messages, keep=("topic", "partition", "offset", "timestamp"))
-    method, bit = F.col(rules.payment_column), F.bitmap_bit_position("offset")
-    return parsed.where(method.isNotNull()).groupBy(
-        F.date_trunc("hour", "timestamp").alias("hour"), "topic", "partition", F.bitmap_bucket_number("offset").alias("block")
-    ).agg(
-        F.bitmap_construct_agg(bit).alias("payments"),
-        F.bitmap_construct_agg(F.when(method == rules.failed_payment, bit)).alias("failed"),
-    )
+    method = F.col(rules.payment_column)
+    return parsed.where(method.isNotNull()).select(
+        "topic", "partition", "offset", F.date_trunc("hour", "timestamp").alias("hour"),
+        (method == rules.failed_payment).alias("failed"))
+
+
+def _folders(spark: SparkSession, path: str, first: int = 0) -> list[tuple[int, int, str]]:
+    """Finished folders of batches from ``first`` on, as first and last batch and name, without those that a joined one replaces."""
+    found = []
+    for name in session.list_names(spark, path):
+        start, last, _ = name.split("-")
+        if int(start) >= first and session.exists(spark, f"{path}/{name}/_SUCCESS"):
+            found.append((int(start), int(last), name))
+    found.sort(key=lambda f: (f[0], -f[1]))
+    kept, covered = [], (-1, -1)
+    for start, last, name in found:
+        if last > covered[1] or (start, last) == covered:
+            kept.append((start, last, name))
+            covered = start, last
+    return kept
+
+
+def _read(spark: SparkSession, path: str, first: int = 0) -> DataFrame:
+    """Each payment of the batches from ``first`` on, once."""
+    folders = [f"{path}/{name}" for _, _, name in _folders(spark, path, first)]
+    return spark.read.schema(_PAYMENTS).parquet(*folders).distinct() if folders else session.empty_frame(spark, _PAYMENTS)
 
 
 def follow_failures(
     messages: DataFrame, path: str, checkpoint: str, rules: Rules = DEFAULT_RULES, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep the bitmaps at ``path`` up to date with a stream of messages; ``hourly_failures`` reads them at any time."""
+    """Keep the payments at ``path`` up to date with a stream of messages; ``hourly_failures`` reads them at any time.
+
+    Folders that a joined one has replaced are deleted one joining later, when
+    their readers are done, as far as this query has written them.
+    """
+    path = path.rstrip("/")
+    replaced: dict[int, list[str]] = {}
+
+    def write(rows: DataFrame, first: int, last: int) -> None:
+        rows.write.parquet(session.created(f"{path}/{first}-{last}-{uuid.uuid4().hex[:12]}"))
 
-    def add(batch: DataFrame, _: int) -> None:
-        # A repeated batch adds the same bits again, which changes nothing.
-        payment_bitmaps(batch, rules).write.mode("append").parquet(path)
+    def add(batch: DataFrame, number: int) -> None:
+        # A repeated batch adds the same rows again, which count once.
+        spark, size = batch.sparkSession, JOINED
+        write(payments(batch, rules), number, number)
+        while (number + 1) % size == 0:
+            first = number + 1 - size
+            old = [f"{path}/{name}" for _, _, name in _folders(spark, path, first)]
+            write(_read(spark, path, first).repartitionByRange("topic", "partition", "offset"), first, number)
+            for folder in replaced.get(size, ()):
+                if session.created_here(folder):
+                    session.delete_created(spark, folder)
+            replaced[size] = old
+            size *= JOINED
 
     writer = messages.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -47,7 +92,5 @@ def follow_failures(
 
 def hourly_failures(spark: SparkSession, path: str) -> DataFrame:
     """Per hour with a payment: ``payments``, how many ``failed``, and their share."""
-    bitmaps = spark.read.schema(_BITMAPS).parquet(path) if session.exists(spark, path) else session.empty_frame(spark, _BITMAPS)
-    blocks = bitmaps.groupBy(*_KEY).agg(*[F.bitmap_count(F.bitmap_or_agg(c)).alias(c) for c in ("payments", "failed")])
-    hours = blocks.groupBy("hour").agg(F.sum("payments").alias("payments"), F.sum("failed").alias("failed"))
+    hours = _read(spark, path.rstrip("/")).groupBy("hour").agg(F.count("*").alias("payments"), F.count_if("failed").alias("failed"))
     return hours.withColumn("failed_share", F.col("failed") / F.col("payments"))

@@ -2,16 +2,19 @@
 
 import datetime as dt
 import json
+import os
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow import session
 from ledgerflow.plans import compact as compaction
 from ledgerflow.plans.quality import suspicious_amounts, usual_amounts
 from ledgerflow.plans.share import without_personal_data
 from ledgerflow.schema import CLEAN, ENVELOPE
 from ledgerflow.sources.topic import read_topic
+from ledgerflow.streaming import failures
 from ledgerflow.streaming.failures import follow_failures, hourly_failures
 from ledgerflow.streaming.sinks import run_to_end
 
@@ -85,3 +88,31 @@ def test_replays_and_late_messages_count_once_in_their_hour(spark, tmp_path):
             run_to_end(follow_failures(stream, hours, cp, available_now=True), 300)
     got = sorted((r.hour.hour, r.payments, r.failed) for r in hourly_failures(spark, hours).collect())
     assert got == [(5, 3, 1), (6, 1, 1)]
+
+
+def test_payments_are_joined_to_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(failures, "JOINED", 2)
+    src, hours, cp = (str(tmp_path / n) for n in ("src", "hours", "cp"))
+
+    def send(offset, hour, method):
+        value = json.dumps({"moyen_paiement": method}).encode()
+        row = (None, value, "capteur", 0, offset, dt.datetime(2024, 1, 1, hour), 0)
+        spark.createDataFrame([row], ENVELOPE).coalesce(1).write.mode("append").parquet(src)
+
+    def follow():
+        stream = read_topic(spark, path=src, starting_offsets="earliest", max_files_per_trigger=1)
+        run_to_end(follow_failures(stream, hours, cp, available_now=True), 300)
+
+    for i in range(7):
+        send(i % 6, i % 6 // 3, "erreur" if i % 2 == 0 else "especes")  # the last one repeats the first
+    follow()
+    assert [(first, last) for first, last, _ in failures._folders(spark, hours)] == [(0, 3), (4, 5), (6, 6)]
+    assert len(session.list_names(spark, hours)) < 7 + 3 + 1
+    want = [(0, 3, 2), (1, 3, 1)]
+    assert sorted((r.hour.hour, r.payments, r.failed) for r in hourly_failures(spark, hours).collect()) == want
+    for note in ("6", ".6.crc"):  # the last batch runs again
+        os.rename(f"{cp}/commits/{note}", str(tmp_path / f"lost{note}"))
+    send(9, 5, "especes")
+    follow()
+    assert [(first, last) for first, last, _ in failures._folders(spark, hours)] == [(0, 7)]
+    assert sorted((r.hour.hour, r.payments, r.failed) for r in hourly_failures(spark, hours).collect()) == [*want, (5, 1, 0)]
