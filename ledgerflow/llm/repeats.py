@@ -38,7 +38,10 @@ _KNOWN = 255
 #: Stands for a null id, after all others.
 _NO_ID = (1 << 63) - 1
 
-_RANKED = "rank long, around int, doc long, body int, start int, shape int"
+#: One document in so many is read first, to find ranks that very many places share.
+_SAMPLED = 32
+
+_RANKED = "rank long, around long, doc long, body int, start int, shape int, dealt int"
 _FOUND = "rank long, doc long, body int, start int, shape int"
 
 
@@ -46,9 +49,9 @@ def _table(schema: list[tuple[str, pa.DataType]], *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, schema)], [n for n, _ in schema])
 
 
-_RANKED_ARROW = [("rank", pa.int64()), ("around", pa.int32()), ("doc", pa.int64()), ("body", pa.int32()),
-                 ("start", pa.int32()), ("shape", pa.int32())]
-_FOUND_ARROW = [f for f in _RANKED_ARROW if f[0] != "around"]
+_RANKED_ARROW = [("rank", pa.int64()), ("around", pa.int64()), ("doc", pa.int64()), ("body", pa.int32()),
+                 ("start", pa.int32()), ("shape", pa.int32()), ("dealt", pa.int32())]
+_FOUND_ARROW = [f for f in _RANKED_ARROW if f[0] not in ("around", "dealt")]
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -59,8 +62,24 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def _choose(length: int):
-    """Chosen positions of each document, with the hash of all bytes that their strings cover."""
+def _joined(row: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans in the order of their rows and beginnings, with those that touch made one."""
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (begin[1:] > stop[:-1])
+    head = np.flatnonzero(new)
+    return row[head], begin[head], stop[np.append(head[1:], len(row)) - 1]
+
+
+def _anywhere(doc: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """A rank for places that are known to repeat, which spreads them over all tasks."""
+    return mix(doc.view(np.uint64) + begin.astype(np.uint64)).view(np.int64)
+
+
+def _choose(length: int, common: np.ndarray):
+    """Chosen positions of each document, with the hash of all bytes that their strings cover.
+
+    ``dealt`` divides the places of a rank in ``common`` by that hash, and is 0 for others.
+    """
     width = length - FIRST_RANK + 1
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +101,8 @@ def _choose(length: int):
             row = np.searchsorted(offsets, begin, side="right") - 1
             doc, body, rank = docs[row], bodies[row], first[at].view(np.int64)
             shape = (stop - begin) * 256 + at - begin
-            around = mix(spans_hash(data, begin, stop) + shape.astype(np.uint64)).view(np.int64) >> 32
+            around = mix(spans_hash(data, begin, stop) + shape.astype(np.uint64)).view(np.int64)
+            dealt = np.where(np.isin(rank, common), around >> 32, 0)
 
             # Copies within this slice are settled here, so a passage that very many documents share sends one row.
             order = np.lexsort((doc, around, rank))
@@ -90,17 +110,12 @@ def _choose(length: int):
             earliest = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
             known = np.zeros(len(doc), bool)
             known[order] = doc[order] > earliest
-            yield _table(_RANKED_ARROW, *(c[~known] for c in (rank, around, doc, body, begin - offsets[row], shape)))
+            yield _table(_RANKED_ARROW, *(c[~known] for c in (rank, around, doc, body, begin - offsets[row], shape, dealt)))
             if known.any():
-                begin, stop, row = begin[known], stop[known], row[known]
-                new = np.ones(len(row), bool)
-                new[1:] = (row[1:] != row[:-1]) | (begin[1:] > stop[:-1])
-                head = np.flatnonzero(new)
-                tail = np.append(head[1:], len(row)) - 1
-                row, begin, stop = row[head], begin[head], stop[tail]
-                yield _table(_RANKED_ARROW, mix(docs[row].view(np.uint64) + begin.astype(np.uint64)).view(np.int64),
-                             np.zeros(len(row), np.int32), docs[row], bodies[row], begin - offsets[row],
-                             (stop - begin) * 256 + _KNOWN)
+                row, begin, stop = _joined(row[known], begin[known], stop[known])
+                none = np.zeros(len(row), np.int32)
+                yield _table(_RANKED_ARROW, _anywhere(docs[row], begin), none, docs[row], bodies[row], begin - offsets[row],
+                             (stop - begin) * 256 + _KNOWN, none)
 
     return choose
 
@@ -128,13 +143,13 @@ def _by_rank(batches: Iterator[pa.RecordBatch], chunk: int) -> Iterator[tuple[pa
         yield pa.Table.from_batches(held), continued, False
 
 
-def _compare(chunk: int):
+def _compare(chunk: int, common: np.ndarray):
     """From rows sorted by rank, surroundings and document: those that repeat, and those to compare further."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for table, continued, goes_on in _by_rank(batches, chunk):
-            rank, around, doc, body, start, shape = (table.column(c).to_numpy() for c, _ in _RANKED_ARROW)
+            rank, around, doc, body, start, shape = (table.column(c).to_numpy() for c, _ in _RANKED_ARROW[:-1])
             new_rank, new = _runs(rank), _runs(rank, around)
             heads = np.flatnonzero(new)
             earliest = doc[heads]
@@ -145,6 +160,7 @@ def _compare(chunk: int):
             groups = np.flatnonzero(new_rank)
             shared = (np.add.reduceat(new.astype(np.int64), groups) > 1) & (
                 np.minimum.reduceat(doc, groups) < np.maximum.reduceat(doc, groups))
+            shared |= np.isin(rank[groups], common)  # its other places may be in other tasks
             shared[0] |= continued
             shared[-1] |= goes_on
             known = (shape & 255) == _KNOWN
@@ -157,16 +173,54 @@ def _compare(chunk: int):
     return compare
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each unsettled position of a document."""
+def _surroundings(length: int, common: np.ndarray):
+    """The bytes around each unsettled position of a document.
+
+    For a rank in ``common`` each string goes alone, with a rank of its own, so
+    that tasks share them. Of equal ones here only the earliest document's are sent.
+    """
     schema = [*_FOUND_ARROW, ("bytes", pa.binary())]
-    for batch in slices(batches):
-        rows = []
-        for doc, body, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc", "body", "text", "places"))):
-            data = text.encode()
-            rows += [(p["rank"], doc, body, p["start"], p["shape"], data[p["start"] : p["start"] + (p["shape"] >> 8)])
-                     for p in places]
-        yield _table(schema, *zip(*rows))
+
+    def strings(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        _, doc, body, start, _ = (np.array(c) for c in list(zip(*rows))[:5])
+        joined = b"".join(r[5] for r in rows)
+        size = np.array([len(r[5]) for r in rows])
+        count = size - length + 1
+        row = np.repeat(np.arange(len(rows)), count)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        place = np.repeat(np.cumsum(size) - size, count) + step
+        rank, doc, body, begin = mix(grams(np.frombuffer(joined, np.uint8), length)[place]).view(np.int64), doc[row], body[row], start[row] + step
+        order = np.lexsort((begin, body, doc, rank))
+        new = _runs(rank[order])
+        earliest = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+        sent = order[doc[order] == earliest]
+        yield _table(schema, rank[sent], doc[sent], body[sent], begin[sent], np.full(len(sent), length * 256),
+                     [joined[i : i + length] for i in place[sent].tolist()])
+        known = order[doc[order] > earliest]
+        if len(known):
+            known = known[np.lexsort((begin[known], body[known], doc[known]))]
+            doc, body, begin = doc[known], body[known], begin[known]
+            which = np.cumsum(_runs(doc, body)) - 1
+            texts = np.flatnonzero(_runs(which))
+            which, begin, stop = _joined(which, begin, begin + length)
+            doc, body = doc[texts][which], body[texts][which]
+            yield _table(schema, _anywhere(doc, begin), doc, body, begin, (stop - begin) * 256 + _KNOWN, [b""] * len(doc))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for doc, body, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc", "body", "text", "places"))):
+                data = text.encode()
+                rows += [(p["rank"], doc, body, p["start"], p["shape"], data[p["start"] : p["start"] + (p["shape"] >> 8)])
+                         for p in places]
+            divided = np.isin(np.array([r[0] for r in rows]), common).tolist() if len(common) else [False] * len(rows)
+            whole = [r for r, d in zip(rows, divided) if not d]
+            if whole:
+                yield _table(schema, *zip(*whole))
+            if any(divided):
+                yield from strings([r for r, d in zip(rows, divided) if d])
+
+    return run
 
 
 def _compare_strings(length: int, chunk: int):
@@ -175,6 +229,12 @@ def _compare_strings(length: int, chunk: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for table, continued, goes_on in _by_rank(batches, chunk):
+            known = (table.column("shape").to_numpy() & 255) == _KNOWN
+            if known.any():
+                yield _table(_FOUND_ARROW, *(table.column(c).to_numpy()[known] for c, _ in _FOUND_ARROW))
+                table = table.filter(pa.array(~known))
+                if not table.num_rows:
+                    continue
             rank, doc, body, start, shape = (table.column(c).to_numpy() for c, _ in _FOUND_ARROW)
             data, offsets = buffer(table.column("bytes").combine_chunks())
             hashes = grams(data, length)
@@ -220,6 +280,19 @@ def _kept(batch: pa.RecordBatch) -> list[tuple[int, int, int, bytes]]:
     return rows
 
 
+def _common_ranks(texts: DataFrame, length: int, partitions: int) -> np.ndarray:
+    """Ranks that hold so many places that their task would take much longer than others; at most four for each task.
+
+    They come from a sample of the documents. They decide which task compares a place, not what it finds.
+    """
+    some = texts.select("doc", "body", "text").where(F.pmod(F.xxhash64("doc", "body"), F.lit(_SAMPLED)) == 0)
+    places = some.mapInArrow(_choose(length, np.zeros(0, np.int64)), _RANKED).where(F.col("shape").bitwiseAND(255) != _KNOWN)
+    counts = saved(places.groupBy("rank").count(), "rank-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    found = counts.where(F.col("count") > max(8, total / (4 * partitions))).select("rank").toArrow()
+    return found["rank"].to_numpy()
+
+
 def _with_repeats(docs: DataFrame, length: int, chunk: int, *others: Column) -> DataFrame:
     """Each document as ``doc, body, text`` with the places of its repeated bytes, and other columns."""
     if not 2 * FIRST_RANK <= length <= 200:
@@ -229,11 +302,12 @@ def _with_repeats(docs: DataFrame, length: int, chunk: int, *others: Column) ->
     texts = docs.select(
         F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.hash(text).alias("body"), text.alias("text"), *others
     )
-    ranked = texts.select("doc", "body", "text").mapInArrow(_choose(length), _RANKED)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = _common_ranks(texts, length, partitions)
+    ranked = texts.select("doc", "body", "text").mapInArrow(_choose(length, common), _RANKED)
     found = (
-        ranked.repartition(partitions, "rank").sortWithinPartitions("rank", "around", "doc")
-        .mapInArrow(_compare(chunk), _FOUND)
+        ranked.repartition(partitions, "rank", "dealt").sortWithinPartitions("rank", "around", "doc")
+        .mapInArrow(_compare(chunk, common), _FOUND)
     )
     found = saved(found, "repeats")
     settled = F.col("shape").bitwiseAND(255) == _KNOWN
@@ -242,7 +316,7 @@ def _with_repeats(docs: DataFrame, length: int, chunk: int, *others: Column) ->
     # Both joins with the texts use the same columns, so Spark shuffles the texts once for the two.
     edges = (
         texts.join(unsettled, ["doc", "body"])
-        .mapInArrow(_surroundings, _FOUND + ", bytes binary")
+        .mapInArrow(_surroundings(length, common), _FOUND + ", bytes binary")
         .repartition(partitions, "rank")
         .sortWithinPartitions("rank", "doc")
         .mapInArrow(_compare_strings(length, chunk), _FOUND)
