@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.best import Best
 from ledgerflow.llm.storage import saved
 from ledgerflow.llm.units import as_arrays, entries, in_units, moments, of_common_length
 from ledgerflow.session import empty_frame
@@ -78,28 +79,6 @@ class Scored:
         return np.concatenate([np.zeros(0, np.int64), *parts])
 
 
-class Best:
-    """The first ``k`` candidates of each group: highest score, then smallest id."""
-
-    def __init__(self, groups: int, k: int):
-        self.k = k
-        self.group, self.score, self.id = (np.zeros(0, np.int64) for _ in range(3))
-        self.count, self.worst = np.zeros(groups, np.int64), np.full(groups, np.iinfo(np.int64).min)
-
-    def add(self, group: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
-        group, score, ids = np.append(self.group, group), np.append(self.score, score), np.append(self.id, ids)
-        order = np.lexsort((ids, -score, group))
-        group = group[order]
-        new = np.ones(len(group), bool)
-        new[1:] = group[1:] != group[:-1]
-        nth = np.arange(len(group)) - np.flatnonzero(new)[np.cumsum(new) - 1]
-        kept = order[nth < self.k]
-        self.group, self.score, self.id = group[nth < self.k], score[kept], ids[kept]
-        self.count = np.bincount(self.group, minlength=len(self.count))
-        full = nth == self.k - 1
-        self.worst[group[full]] = score[order[full]]
-
-
 def _scored(table: pa.RecordBatch) -> Scored:
     return Scored(table.column(0).to_numpy(), table.column(1).to_numpy(), entries(table, "units"), entries(table, "cosines"))
 
@@ -133,6 +112,7 @@ def _find_positives(anchors: Scored, k: int):
                     i, j = np.nonzero((highest >= best.worst[some, None].astype(np.float32)) & (highest > -np.inf))
                     i, j = (x[same.ids[j] != own.ids[i]] for x in (i, j))
                     best.add(some[i], own.scores(same, i, j), same.ids[j])
+        best.settle()
         yield pa.RecordBatch.from_arrays([pa.array(anchors.ids[best.group]), pa.array(best.id), pa.array(best.score)],
                                          ["anchor_id", "positive_id", "positive_score"])
 
@@ -174,7 +154,7 @@ def _find_negatives(anchors: Scored, windows: Windows, k: int):
                 window = first[start + i][pair] + np.arange(len(pair)) - np.repeat(np.cumsum(each) - each, each)
                 inside = (windows.low[window] <= score[pair]) & (score[pair] <= windows.high[window])
                 best.add(window[inside], score[pair[inside]], vectors.ids[j[pair[inside]]])
-        group = best.group
+        group = best.settle().group
         yield pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (anchors.ids[windows.anchor[group]], windows.positive[group], windows.score[group], best.id, best.score)],
             ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])

@@ -29,6 +29,8 @@ from ledgerflow.llm.storage import saved
 
 BANDS, ROWS = 24, 5
 SHINGLE = 5
+#: One text in so many is read first, to find common bands; parts in which these are numbered.
+_SAMPLED, _PARTS = 32, 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: A 64-bit value below the n-th bound stands for fewer than n darts: the Poisson distribution of mean 1.
 _POISSON = np.array([min((1 << 64) - 1, int((1 << 64) * sum(math.exp(-1) / math.factorial(j) for j in range(n + 1))))
@@ -126,11 +128,34 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         common >= threshold * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def _numbered(buckets: DataFrame) -> DataFrame:
-    """The buckets with two texts or more, with each text's number in its bucket."""
-    order = Window.partitionBy("key").orderBy("node")
-    numbered = buckets.withColumns({"nth": F.row_number().over(order), "next": F.lead("node").over(order)})
-    return numbered.where("nth > 1 or next is not null").drop("next")
+def _common_bands(signed: DataFrame) -> DataFrame:
+    """Bands of so many texts that one task would take much longer than others to number them; at most four for each task.
+
+    They come from a sample of the texts, and decide where a band is numbered, not what is compared.
+    """
+    some = signed.where(F.pmod("h2", F.lit(_SAMPLED)) == 0).dropDuplicates(["h1", "h2"])
+    counts = saved(some.select(F.explode("keys").alias("key")).groupBy("key").count(), "band-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counts.where(F.col("count") > max(8, total / (4 * tasks))).select("key", F.lit(True).alias("common"))
+
+
+def _numbered(buckets: DataFrame, common: DataFrame | None = None) -> DataFrame:
+    """The buckets with two texts or more, with each text's number in its bucket.
+
+    A common bucket is numbered in ``_PARTS`` parts that take turns, so a few numbers at its end may be left out.
+    """
+    part = F.lit(0)
+    if common is not None:
+        buckets = buckets.join(F.broadcast(common), "key", "left")
+        part = F.when(F.col("common"), F.pmod(F.xxhash64("node"), F.lit(_PARTS))).otherwise(part).cast("int")
+    order = Window.partitionBy("key", "part").orderBy("node")
+    numbered = buckets.withColumn("part", part).withColumns({"nth": F.row_number().over(order), "next": F.lead("node").over(order)})
+    if common is not None:
+        turns = (F.col("nth") - 1) * _PARTS + F.col("part") + 1
+        numbered = numbered.withColumn("nth", F.when(F.col("common"), turns).otherwise(F.col("nth")))
+        return numbered.where("nth > 1 or next is not null or common").drop("next", "part", "common")
+    return numbered.where("nth > 1 or next is not null").drop("next", "part")
 
 
 def _split(buckets: DataFrame, first: int, need: float) -> DataFrame:
@@ -221,7 +246,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     distinct = signed.join(firsts.select("h1", "h2", F.col("node").alias("id")), ["h1", "h2", "id"], "left_semi")
     bands = distinct.select(F.explode("keys").alias("key"), F.col("id").alias("node"), F.col("id").alias("root"),
                            F.lit(0).alias("n"), F.lit(0).alias("overlap")).distinct()
-    buckets = saved(_numbered(bands), "buckets")
+    buckets = saved(_numbered(bands, _common_bands(signed)), "buckets")
     involved = firsts.join(buckets.select("node").distinct(), "node", "left_semi").withColumnRenamed("node", "id")
     sets = saved(texts.join(involved, ["id", "h1", "h2"], "left_semi").select("id", "text").mapInArrow(
         _compared, "node long, cells array<int>").dropDuplicates(["node"]), "shingles")

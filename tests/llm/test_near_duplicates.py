@@ -72,6 +72,19 @@ def test_classes_match_all_pairs(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_common_bands_are_divided(documents, monkeypatch):
+    """Near copies of one invented text, which share most bands, among few others."""
+    monkeypatch.setattr(nd, "_SAMPLED", 1)
+    found = []
+    monkeypatch.setattr(nd, "_common_bands", lambda signed, f=nd._common_bands: found.append(f(signed)) or found[-1])
+    text = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*text[: i % 200], f"x{i}", *text[i % 200 :]])) for i in range(400)]
+    rows += [(1000 + i, " ".join(f"{i}y{j}" for j in range(20 + i))) for i in range(20)]
+    got = {r.doc_id: r.class_id for r in nd.duplicate_classes(documents(rows)).collect()}
+    assert found[0].count() > 0
+    assert got == {i: 0 if i < 400 else i for i, _ in rows}
+
+
 def test_odd_rows(documents):
     assert nd.duplicate_classes(documents([])).count() == 0 and nd.drop_near_duplicates(documents([])).count() == 0
     rows = [(None, "one two"), (None, "one two"), (None, "three four"), (5, "one two"), (5, "other text")]
