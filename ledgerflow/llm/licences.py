@@ -33,23 +33,28 @@ BASE_PHRASES = {
 #: Label, keys, and the names by which a licence goes, as a regular expression over words. Each name contains one of
 #: the keys, which are divided by ``|``; a space in a key is the edge of a word, so ``gpl`` also stands for ``gplv3``.
 LICENCES = [
-    ("mit", " mit | expat ", r"mit|expat"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e(?: version)? 1 1|apache 1 1"),
     ("apache-2", "apache", r"apache(?: software)? licen[sc]e(?: version)? 2(?: 0)?|apache 2(?: 0)?"),
+    ("apache", "apache", r"apache(?: software)? licen[sc]e(?! (?:v|\d))"),
     ("gpl-2", " gpl", r"(?:gnu )?gpl ?v?(?:ersion )?2(?: 0)?(?: only| or later)?"),
     ("gpl-3", " gpl", r"(?:gnu )?gpl ?v?(?:ersion )?3(?: 0)?(?: only| or later)?"),
-    ("gpl-2", "general", r"gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)? version 2"),
-    ("gpl-3", "general", r"gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)? version 3"),
+    ("gpl", " gpl", r"(?:gnu )?gpl(?! (?:v|\d))"),
+    ("gpl-2", "general", r"gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)? v(?:ersion)? ?2(?: 0)?"),
+    ("gpl-3", "general", r"gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)? v(?:ersion)? ?3(?: 0)?"),
+    ("gpl", "general", r"gnu general public licen[sc]e(?! (?:v|\d|as published|either))"),
     ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?(?:ersion )?2 1(?: only| or later)?"),
     ("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?v?(?:ersion )?3(?: 0)?(?: only| or later)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?! (?:v|\d))"),
+    ("lgpl-2.1", "lesser", r"gnu lesser general public licen[sc]e v(?:ersion)? ?2 1"),
+    ("lgpl-3", "lesser", r"gnu lesser general public licen[sc]e v(?:ersion)? ?3(?: 0)?"),
     ("lgpl", "lesser", r"gnu lesser general public licen[sc]e"),
     ("agpl-3", "agpl", r"(?:gnu )?agpl ?v?(?:ersion )?3(?: 0)?(?: only| or later)?"),
     ("agpl-3", "affero", r"gnu affero general public licen[sc]e"),
-    ("bsd-2-clause", "bsd", r"bsd 2 clause|simplified bsd|freebsd"),
+    ("bsd", " bsd ", r"bsd(?! \d)"),
+    ("bsd-2-clause", "bsd", r"bsd 2 clause|simplified bsd"),
     ("bsd-3-clause", "bsd", r"bsd 3 clause|new bsd|modified bsd|revised bsd"),
     ("bsd-4-clause", "bsd", r"bsd 4 clause|original bsd"),
     ("0bsd", "bsd", r"0bsd|zero clause bsd"),
-    ("isc", " isc ", r"isc"),
     ("mpl-1.1", " mpl ", r"mpl 1 1"),
     ("mpl-2", " mpl ", r"mpl 2(?: 0)?"),
     ("mpl-2", "mozilla", r"mozilla public licen[sc]e(?: version)? 2(?: 0)?"),
@@ -58,11 +63,9 @@ LICENCES = [
     ("epl", "eclipse", r"eclipse public licen[sc]e"),
     ("cddl", "cddl", r"cddl(?: 1 [01])?"),
     ("artistic-2", "artistic", r"artistic(?: licen[sc]e)? 2(?: 0)?"),
-    ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("bsl-1", "boost", r"boost software"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("postgresql", "postgresql", r"postgresql"),
     ("python-2", "python|psf", r"python software foundation|psf 2 0"),
     ("ofl-1.1", " ofl ", r"(?:sil )?ofl 1 1"),
     ("ofl-1.1", "font", r"sil open font"),
@@ -81,6 +84,15 @@ LICENCES = [
     ("cc-by-nc", "commons", r"creative commons attribution non ?commercial(?! (?:share|no)\w*)"),
 ]
 
+#: The same for names that are also products, institutions or ordinary words. A text must call these a licence.
+NAMESAKES = [
+    ("mit", " mit | expat ", r"mit|expat"),
+    ("isc", " isc ", r"isc"),
+    ("bsd-2-clause", "freebsd", r"freebsd"),
+    ("zlib", "zlib", r"zlib(?: libpng)?"),
+    ("postgresql", "postgresql", r"postgresql"),
+]
+
 #: Priority (higher wins), confidence, and how a text refers to the licence ``{}``.
 REFERENCES = [
     (90, 1.0, r"spdx licen[sc]e identifier (?:{})"),
@@ -91,6 +103,13 @@ REFERENCES = [
     (60, 0.7, r"(?:{}) licen[sc]e[sd]?"),
 ]
 
+#: How a text refers to one of the namesakes. After "license", as in "License: MIT", the name must not be in small letters.
+CLEAR_REFERENCES = [
+    (priority, confidence, reference.replace("(?: licen[sc]e)?", " licen[sc]e") if priority < 80 else reference)
+    for priority, confidence, reference in REFERENCES
+]
+_AS_A_NAME = 65
+
 #: Sentences of licence texts and file headers: priority, confidence, label, keys, expression.
 SENTENCES = [
     (88, 0.95, "mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software(?! and associated documentation files the software to deal with)"),
@@ -155,6 +174,7 @@ class Rule(NamedTuple):
     label: str
     keys: tuple[bytes, ...]
     pattern: re.Pattern
+    as_a_name: bool = False
 
 
 class Detection(NamedTuple):
@@ -174,19 +194,37 @@ RULES = [_rule(100, 1.0, label, phrase, phrase) for phrase, label in BASE_PHRASE
 N_BASE = len(RULES)
 RULES += [_rule(priority, confidence, label, keys, reference.format(names))
           for priority, confidence, reference in REFERENCES for label, keys, names in LICENCES]
+RULES += [_rule(priority, confidence, label, keys, reference.format(names))._replace(as_a_name=priority == _AS_A_NAME)
+          for priority, confidence, reference in CLEAR_REFERENCES for label, keys, names in NAMESAKES]
 RULES += [_rule(*rule) for rule in SENTENCES + NOTICES]
 
 _KEYS = {key for rule in RULES for key in rule.keys}
 #: One of these stands in every text that can match; a fast first test.
 _STEMS = (b"licen", b"cc", b"under", b"reserved", b"domain", b"proprietary", b"prohibited",
           b"terms", b"conditions", b"copy", b"text", b"software", b"distribution", b"creativecommons", b"psf", b"deed")
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+_WORD = re.compile(rb"[0-9a-zA-Z\x80-\xff]+")
+
+
+def suppress(candidates: list[tuple[int, int, int, str, float]]) -> list[Detection]:
+    """The accepted detections among candidates, given as priority, first and last word, label and confidence.
+
+    Higher priorities come first, then longer ones, then earlier ones.
+    """
+    accepted: list[Detection] = []
+    over: dict[int, list[Detection]] = {}  # the accepted detections over each word
+    for _, first, last, label, confidence in sorted(candidates, key=lambda c: (-c[0], c[1] - c[2], *c[1:])):
+        span = range(first, last + 1)
+        if not any(last <= d.last for d in over.get(first, ())) and not any(d.label == label for w in span for d in over.get(w, ())):
+            accepted.append(Detection(label, first, last, confidence))
+            for word in span:
+                over.setdefault(word, []).append(accepted[-1])
+    return sorted(accepted, key=lambda d: d.first)
 
 
 def detect(text: str | None, rules: list[Rule] = RULES) -> tuple[list[tuple[str, int]], list[Detection]]:
     """Base phrases with their first words, and the accepted detections, in the order of the text."""
-    found = _WORD.findall((text or "").encode().lower())
-    line = b" " + b" ".join(found) + b" "
+    written = _WORD.findall((text or "").encode())
+    line = b" " + b" ".join(written).lower() + b" "
     present = {key for key in _KEYS if key in line}
     if not present:
         return [], []
@@ -202,18 +240,10 @@ def detect(text: str | None, rules: list[Rule] = RULES) -> tuple[list[tuple[str,
             last = first + match.group().count(b" ")
             if number < N_BASE:
                 base.append((rule.label, first))
-            candidates.append((-rule.priority, first - last, first, rule.label, rule.confidence))
+            if not (rule.as_a_name and written[last].islower()):
+                candidates.append((rule.priority, first, last, rule.label, rule.confidence))
             at = counted + 1  # the next place of the phrase may overlap this one
-    accepted: list[Detection] = []
-    over: dict[int, list[Detection]] = {}  # the accepted detections over each word
-    for _, size, first, label, confidence in sorted(candidates):
-        last = first - size
-        span = range(first, last + 1)
-        if not any(last <= d.last for d in over.get(first, ())) and not any(d.label == label for w in span for d in over.get(w, ())):
-            accepted.append(Detection(label, first, last, confidence))
-            for word in span:
-                over.setdefault(word, []).append(accepted[-1])
-    return sorted(base, key=lambda b: b[1]), sorted(accepted, key=lambda d: d.first)
+    return sorted(base, key=lambda b: b[1]), suppress(candidates)
 
 
 _SCHEMA = pa.schema([

@@ -37,6 +37,35 @@ def test_rules():
     assert len(licences.RULES) > 250
 
 
+def test_everyday_references():
+    found = lambda text: {d.label for d in licences.detect(text)[1]}
+    assert found("Licensed under the GNU General Public License v3.0") == {"gpl-3"}
+    assert found("under the terms of the GNU General Public License v2") == {"gpl-2"}
+    assert found("distributed under the GNU Lesser General Public License v2.1") == {"lgpl-2.1"}
+    assert found("Licensed under the LGPL") == {"lgpl"}
+    assert found("Licensed under GPL") == {"gpl"}
+    assert found("Released under the BSD license") == {"bsd"}
+    assert found("Licensed under the Apache License") == {"apache"}
+    assert found("License: MIT") == {"mit"}
+    assert found("You got a copy of the PostgreSQL License") == {"postgresql"}
+    for text in ("eine Open-Source-License mit Copyleft", "Download a copy of PostgreSQL", "a copy of FreeBSD", "available under FreeBSD"):
+        assert found(text) == set()
+
+
+def test_suppression_against_a_plain_version():
+    rng = random.Random(12)
+    for _ in range(500):
+        candidates = [(rng.choice([50, 60, 70]), first, first + rng.randrange(6), rng.choice("abc"), 1.0)
+                      for first in (rng.randrange(20) for _ in range(rng.randrange(15)))]
+        accepted = []
+        for _, first, last, label, _ in sorted(candidates, key=lambda c: (-c[0], c[1] - c[2], c[1], c[2], c[3])):
+            inside = any(f <= first and last <= l for _, f, l in accepted)
+            twice = any(label == other and f <= last and first <= l for other, f, l in accepted)
+            if not inside and not twice:
+                accepted.append((label, first, last))
+        assert sorted((d.label, d.first, d.last) for d in licences.suppress(candidates)) == sorted(accepted)
+
+
 def spellings(names):
     """Every text that a regular expression of names allows, with 1 for each digit."""
     names = re.sub(r"\(\?!(?:[^()]|\([^()]*\))*\)", "", names).replace(r"\d", "1").replace("licen[sc]e", "license").replace("[01]", "1")
@@ -53,7 +82,7 @@ def spellings(names):
 
 
 def test_each_name_is_found_alone(documents):
-    texts = [(label, f"Licensed under the {name}") for label, _, names in licences.LICENCES for name in spellings(names)]
+    texts = [(label, f"Licensed under the {name}") for label, _, names in licences.LICENCES + licences.NAMESAKES for name in spellings(names)]
     assert ("gpl-3", "Licensed under the gplv3") in texts and ("mit", "Licensed under the expat") in texts
     rows = licences.scan_licences(documents([(i, text) for i, (_, text) in enumerate(texts)])).collect()
     missed = [texts[r.doc_id] for r in rows if texts[r.doc_id][0] not in {d.label for d in r.detections}]
