@@ -43,7 +43,7 @@ class Fingerprint(NamedTuple):
         return (len(mine) + len(others) - either) / either if either else 1.0
 
 
-def fingerprint(text: str, k: int = 16, window: int = 48) -> Fingerprint:
+def fingerprint(text: str, k: int = 8, window: int = 16) -> Fingerprint:
     """The fingerprint of a whole text. A text with fewer than ``window`` runs is one window; one shorter than ``k``
     bytes is one run."""
     data = np.frombuffer(text.encode(), np.uint8)
@@ -96,7 +96,7 @@ def _in_order(docs: DataFrame, per_partition: int = 4) -> DataFrame:
     )
 
 
-def compare_with_edited(docs: DataFrame, k: int = 16, window: int = 48) -> DataFrame:
+def compare_with_edited(docs: DataFrame, k: int = 8, window: int = 16) -> DataFrame:
     """Fingerprint each text and an edited form of it, whose second half is the start of the next document.
 
     The next document is the one with the next smaller ``doc_id`` (null ids

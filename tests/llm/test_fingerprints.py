@@ -48,7 +48,7 @@ def test_long_common_passages_share_a_hash():
     rng = random.Random(4)
     draw = lambda n: "".join(rng.choices("abcdefgh é", k=n))
     for _ in range(50):
-        common = draw(63)
+        common = draw(23)
         a, b = (fingerprint(draw(rng.randint(0, 300)) + common + draw(rng.randint(0, 300))) for _ in range(2))
         assert set(a.hashes.tolist()) & set(b.hashes.tolist())
 
@@ -68,6 +68,9 @@ def test_edited_texts_follow_descending_ids(documents):
         assert row.fingerprint == str(fingerprint(text))
         assert row.edited_fingerprint == str(fingerprint(edited))
         assert row.near_next == (fingerprint(text).likeness(fingerprint(following)))
+        assert row.near_edited == fingerprint(text).likeness(fingerprint(edited))
+        if len(text[: len(text) - half].encode()) >= 23:
+            assert row.near_edited > 0
 
 
 def test_few_rows(documents):
