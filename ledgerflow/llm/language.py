@@ -100,7 +100,8 @@ def train(docs: DataFrame, order: int = 3, per_language: int = 500) -> ContextTr
     labelled = docs.select("doc_id", "text", "lang").where("doc_id is not null and text != '' and lang is not null")
     share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.join(share, "lang").where(spot < F.col("share")).select("lang", "text")
+    # One row for each language, so the texts stay where they are.
+    sample = labelled.join(F.broadcast(share), "lang").where(spot < F.col("share")).select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
