@@ -1,6 +1,6 @@
-"""Sources: the message topic, landed tables and generated load-test data."""
+"""Sources: the message topic, landed tables, and load for tests of the ingest."""
 
-from ledgerflow.sources.generate import generate_transactions
+from ledgerflow.sources.load import repeated_messages
 from ledgerflow.sources.tables import (
     committed_rows,
     landed_directory,
@@ -13,7 +13,6 @@ from ledgerflow.sources.topic import kafka_options, read_topic, read_topic_table
 
 __all__ = [
     "committed_rows",
-    "generate_transactions",
     "kafka_options",
     "landed_directory",
     "load_table",
@@ -21,5 +20,6 @@ __all__ = [
     "read_table",
     "read_topic",
     "read_topic_table",
+    "repeated_messages",
     "spread",
 ]
