@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import session
 from ledgerflow.plans import checkpoint as plan
-from ledgerflow.plans import resume
+from ledgerflow.plans import recover, resume
 from ledgerflow.schema import CLEAN
-from ledgerflow.sources.tables import load_table, spread
+from ledgerflow.sources.tables import committed_table, load_table, spread
 
 
 def _inputs(spark: SparkSession, tables_dir: str, parse: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -38,3 +38,16 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     if batch_id is None:
         return session.empty_frame(spark, CLEAN)
     return resume.committed_table(spark, table, log, batch_id)
+
+
+def recover_lost_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the checkpoint was lost: add what the topic holds and the committed
+    table lacks, with a new log to go on from; return the added rows."""
+    session.use_utc(spark)
+    messages = spread(load_table(spark, tables_dir, "topic_messages"))
+    folder = session.new_folder(spark, "recover")
+    table, log = f"{folder}/table", f"{folder}/offset_log"
+    batch_id = recover.recover_ingest(spark, messages, committed_table(spark, tables_dir), table, log)
+    if batch_id is None:
+        return session.empty_frame(spark, CLEAN)
+    return resume.committed_table(spark, table, log, batch_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerflow.jobs.cleaning_sql import CLEAN_TRANSACTIONS_SQL, KEPT_PAYMENT, PARSED_MESSAGES, _kept_place
+from ledgerflow.jobs.cleaning_sql import CLEAN_TRANSACTIONS_SQL, FLAT, KEPT_PAYMENT, PARSED_MESSAGES, _kept_place
 
 _DONE = """EXISTS (SELECT 1 FROM offset_log l
   WHERE l.committed AND l.topic = m.topic AND l."partition" = m."partition"
@@ -38,3 +38,11 @@ FROM pairs p LEFT JOIN resume r USING (topic, "partition") LEFT JOIN pending q U
 RESUME_INGEST_AFTER_STOP_SQL = CLEAN_TRANSACTIONS_SQL.replace(
     "FROM topic_messages", f"FROM topic_messages m WHERE NOT {_DONE}", 1
 )
+
+RECOVER_LOST_INGEST_SQL = f"""WITH cleaned AS ({CLEAN_TRANSACTIONS_SQL}),
+committed AS (SELECT {FLAT} FROM landed_rows WHERE file_name IN (SELECT file_name FROM sink_log))
+SELECT DISTINCT {FLAT} FROM cleaned
+WHERE id_transaction IS NOT NULL AND id_transaction NOT IN (
+  SELECT id_transaction FROM committed WHERE id_transaction IS NOT NULL)
+UNION ALL
+(SELECT {FLAT} FROM cleaned WHERE id_transaction IS NULL EXCEPT SELECT {FLAT} FROM committed)"""

@@ -12,7 +12,7 @@ from ledgerflow.functions.codec import extra_keys, inspect_json, parse_transacti
 from ledgerflow.functions.currency import convert_currency as convert
 from ledgerflow.functions.timestamps import local_wall_time, shifted, to_timestamp_strict
 from ledgerflow.operators.filters import drop_containing, drop_value
-from ledgerflow.plans import clean
+from ledgerflow.plans import clean, profile
 from ledgerflow.schema import DEFAULT_RULES, INTENDED_RULES, TRANSACTION_FIELDS, Rules
 from ledgerflow.sources.tables import load_table, spread
 
@@ -119,6 +119,11 @@ def schema_drift_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keys.where(F.size("extra_keys") > 0)
 
 
+def message_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and types of values that producers send, and since when."""
+    return profile.message_schema_profile(_topic(spark, tables_dir))
+
+
 def clean_keep_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many messages each cleaning rule keeps, alone and together."""
     return clean.keep_counts(_topic(spark, tables_dir))

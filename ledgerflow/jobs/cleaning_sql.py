@@ -185,3 +185,25 @@ SELECT id_transaction, type_transaction, montant, devise, date, lieu, moyen_paie
        THEN struct_pack(id_utilisateur := utilisateur_id_utilisateur, nom := utilisateur_nom,
                         adresse := utilisateur_adresse, email := utilisateur_email) END AS utilisateur
 FROM parsed"""
+
+_KNOWN_PATHS = ", ".join(f"'{p}'" for p in (
+    "id_transaction", "type_transaction", "montant", "devise", "date", "lieu", "moyen_paiement",
+    "details", "details.produit", "details.quantite", "details.prix_unitaire",
+    "utilisateur", "utilisateur.id_utilisateur", "utilisateur.nom", "utilisateur.adresse", "utilisateur.email"))
+
+# Paths are right for keys without dots, quotes and brackets.
+MESSAGE_SCHEMA_PROFILE_SQL = f"""WITH numbered AS (
+  SELECT row_number() OVER () AS n, timestamp AS sent, try(decode(value)) AS raw FROM topic_messages
+),
+valid AS (SELECT n, sent, CASE WHEN json_valid(raw) THEN raw END AS t FROM numbered WHERE raw IS NOT NULL AND json_valid(raw)),
+found AS (
+  SELECT DISTINCT n, sent,
+    regexp_replace(regexp_replace(replace(fullkey, '"', ''), '^\\$\\.?', ''), '\\[[0-9]+\\]', '[]', 'g') AS path,
+    CASE j.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'DOUBLE'
+      THEN CASE WHEN j.atom::VARCHAR::DOUBLE = floor(j.atom::VARCHAR::DOUBLE) THEN 'integer' ELSE 'fraction' END
+      ELSE 'integer' END AS kind
+  FROM valid, json_tree(valid.t) j
+)
+SELECT path, kind, count(*)::BIGINT AS messages, min(sent) AS first_seen, max(sent) AS last_seen, path IN ({_KNOWN_PATHS}) AS known
+FROM found GROUP BY path, kind"""

@@ -1,4 +1,4 @@
-"""Jobs that write the landed table elsewhere: to the bucket, as one compact table, and for analysts."""
+"""Jobs that hand on what has landed: to the bucket, as one compact table, to analysts, and to the people it is about."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import session
 from ledgerflow.operators.tables import union_tables
+from ledgerflow.plans import access
 from ledgerflow.plans import publish as plan
 from ledgerflow.plans.compact import compact
 from ledgerflow.plans.share import without_personal_data
-from ledgerflow.sources.tables import committed_table, load_table
+from ledgerflow.sources.tables import committed_table, load_table, spread
 
 
 def publish_table(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
@@ -60,3 +61,10 @@ def share_without_personal_data(
     dest = dest or f"{session.new_folder(spark, 'share')}/table"
     without_personal_data(committed_table(spark, tables_dir), secret).write.mode("errorifexists").parquet(dest)
     return spark.read.parquet(dest)
+
+
+def export_user(spark: SparkSession, tables_dir: str, user: str = "User7") -> DataFrame:
+    """All that the topic and the landed files, committed or not, hold about one user."""
+    session.use_utc(spark)
+    landed = {"landed": load_table(spark, tables_dir, "landed_rows"), "legacy": load_table(spark, tables_dir, "landed_rows_legacy")}
+    return access.export_user(spread(load_table(spark, tables_dir, "topic_messages")), landed, user)

@@ -9,6 +9,7 @@ behind stays invisible, and a rerun simply starts anew.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,27 @@ def commit_batch(spans: DataFrame, batch_id: int, run: str, log_path: str) -> No
     ).coalesce(1).write.mode("append").parquet(log_path)
 
 
+def add_batch(
+    log: DataFrame, pending: DataFrame, table_path: str, log_path: str, to_rows: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Write what ``to_rows`` makes of the pending messages and commit it as the batch after the last one of ``log``.
+
+    Returns the batch's id, or None if no message waits. Messages that arrive
+    meanwhile are left to the next batch.
+    """
+    spans = offset_spans(pending)
+    if spans.isEmpty():
+        return None
+    last = log.agg(F.max("batch_id")).first()[0]
+    batch_id = 0 if last is None else int(last) + 1
+    run = f"batch-{batch_id}-{uuid.uuid4().hex}"
+    ends = spans.select("topic", "partition", "end_offset")
+    planned = pending.join(ends, ["topic", "partition"]).where("offset < end_offset").drop("end_offset")
+    to_rows(planned).write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/run={run}")
+    commit_batch(spans, batch_id, run, log_path)
+    return batch_id
+
+
 def resume_ingest(
     spark: SparkSession,
     messages: DataFrame,
@@ -69,17 +91,7 @@ def resume_ingest(
     """
     log = offset_log.select(*OFFSET_LOG.fieldNames()).unionByName(batch_log(spark, log_path).drop("run"))
     pending = uncovered(messages, committed_ranges(log))
-    spans = offset_spans(pending)
-    if spans.isEmpty():
-        return None
-    last = log.agg(F.max("batch_id")).first()[0]
-    batch_id = 0 if last is None else int(last) + 1
-    run = f"batch-{batch_id}-{uuid.uuid4().hex}"
-    ends = spans.select("topic", "partition", "end_offset")
-    planned = pending.join(ends, ["topic", "partition"]).where("offset < end_offset")
-    clean_transactions(planned, rules).write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/run={run}")
-    commit_batch(spans, batch_id, run, log_path)
-    return batch_id
+    return add_batch(log, pending, table_path, log_path, lambda planned: clean_transactions(planned, rules))
 
 
 def committed_table(spark: SparkSession, table_path: str, log_path: str, batch_id: int | None = None) -> DataFrame:

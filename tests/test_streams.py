@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from ledgerflow.jobs.streams import table_glob
 from ledgerflow.plans import checkpoint as ckpt
 from ledgerflow.plans.clean import clean_transactions
-from ledgerflow.schema import CLEAN_COLUMNS, ENVELOPE, LANDED
-from ledgerflow.sources.tables import load_table, read_table
+from ledgerflow.schema import CLEAN, CLEAN_COLUMNS, ENVELOPE, LANDED
+from ledgerflow.sources.tables import committed_table, load_table, read_table
 from ledgerflow.sources.topic import kafka_options, read_topic
 from ledgerflow.streaming.mirror import landed_files, mirror_from_events, mirror_table, mirrored_rows
 from ledgerflow.streaming.sinks import SinkInUseError, as_messages, run_to_end, write_table_stream, write_topic
-from ledgerflow.plans import resume
+from ledgerflow.plans import recover, resume
 
 
 def envelope_rows(spark, start, n, partition=0):
@@ -299,3 +299,36 @@ def test_directory_mirror_of_a_sink_copies_committed_files_only(spark, tmp_path)
     os.rename(tmp_path / "stray" / stray, os.path.join(landing, "part-stray.parquet"))
     run_to_end(mirror_table(spark, landing, dest, schema, str(tmp_path / "cp2"), available_now=True), 300)
     assert sorted(r.id_transaction for r in read_table(spark, dest).collect()) == ["tx-1", "tx-2"]
+
+
+def test_recovery_without_a_checkpoint_adds_what_is_missing_once(spark, small_dir, tmp_path):
+    messages = load_table(spark, small_dir, "topic_messages").where("offset % 2 = 0 or offset < 50")
+    held, later = messages.where("offset < 100"), messages.where("offset >= 100")
+    committed = committed_table(spark, small_dir).select(*CLEAN_COLUMNS)
+    paths = resume_paths(tmp_path)
+    before = Counter(map(tuple, committed.collect()))
+    assert recover.recover_ingest(spark, held, committed, *paths) == 0
+    rows = Counter(map(tuple, recover.recovered_table(spark, committed, *paths).collect()))
+    added = rows - before
+    assert added and not before - rows and set(added.values()) == {1}
+    assert {r[0] for r in rows} >= {r.id_transaction for r in clean_transactions(held).collect()}
+    # Running it again adds nothing.
+    assert recover.recover_ingest(spark, held.orderBy("value"), committed, *paths) == 1
+    assert Counter(map(tuple, recover.recovered_table(spark, committed, *paths).collect())) == rows
+    # The ingest goes on from the new log with exactly the messages that came later.
+    no_log = load_table(spark, small_dir, "offset_log").limit(0)
+    assert resume.resume_ingest(spark, messages, no_log, *paths) == 2
+    new = Counter(map(tuple, clean_transactions(later).collect()))
+    assert new and Counter(map(tuple, recover.recovered_table(spark, committed, *paths).collect())) == rows + new
+    assert resume.resume_ingest(spark, messages, no_log, *paths) is None
+
+
+def test_missing_transactions_are_told_by_id_or_without_one_by_all_columns(spark):
+    def row(i, amount, place=None):
+        return (i, None, amount, "EUR", None, place, "m", None, None, None, None, None, None, None)
+
+    committed = spark.createDataFrame([row("a", 1.0), row("a", 1.0), row(None, 1.0)], CLEAN)
+    cleaned = [row("a", 2.0), row("A", 1.0), row("b", 1.0), row("b", 1.0), row("b", 2.0), row(None, 1.0), row(None, 1.0, "p"), row(None, 2.0)]
+    got = recover.missing_transactions(spark.createDataFrame(cleaned, CLEAN), committed)
+    assert Counter(map(tuple, got.collect())) == Counter(
+        [row("A", 1.0), row("b", 1.0), row("b", 2.0), row(None, 1.0, "p"), row(None, 2.0)])
