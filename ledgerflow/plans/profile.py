@@ -68,17 +68,18 @@ def value_kinds(document: str) -> set[tuple[str, str]]:
 
 
 def _profiles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts for each batch of messages, which Spark then adds up."""
+    """Counts for each batch of messages, which Spark then adds up.
+
+    Most messages hold the same paths and kinds, so these are counted together first.
+    """
     for batch in batches:
-        kinds = batch["json"].map(value_kinds)
-        found = pd.DataFrame({"kind": kinds.map(list), "at": batch["timestamp"]}).explode("kind").dropna(subset="kind")
-        if found.empty:
-            continue
+        alike = batch.assign(found=batch["json"].map(lambda document: frozenset(value_kinds(document)))).groupby("found", sort=False)
+        counts = alike["timestamp"].agg(messages="size", first_seen="min", last_seen="max").reset_index()
+        found = counts.assign(found=counts["found"].map(list)).explode("found")
         # A key may hold half of a surrogate pair, which no UTF-8 text can.
-        found["path"] = found["kind"].map(lambda k: k[0].encode("utf-8", "replace").decode())
-        found["kind"] = found["kind"].map(lambda k: k[1])
-        yield found.groupby(["path", "kind"], as_index=False).agg(
-            messages=("at", "size"), first_seen=("at", "min"), last_seen=("at", "max"))
+        found["path"] = [path.encode("utf-8", "replace").decode() for path, _ in found["found"]]
+        found["kind"] = [kind for _, kind in found["found"]]
+        yield found[["path", "kind", "messages", "first_seen", "last_seen"]]
 
 
 def message_schema_profile(messages: DataFrame, schema: T.StructType = TRANSACTION) -> DataFrame:
